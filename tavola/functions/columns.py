@@ -49,7 +49,7 @@ def whole_minutes(start: str | Column, end: str | Column) -> Column:
 
 def parse_month_label(label: str | Column) -> Column:
     """First day of the month a 'July 2020' label names; NULL when it does not parse."""
-    return F.try_to_date(col(label), F.lit(MONTH_LABEL_FORMAT))
+    return F.try_to_date(col(label), MONTH_LABEL_FORMAT)
 
 
 def year_range(ts: str | Column, year: int, *, after: bool = False) -> Column:
