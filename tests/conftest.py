@@ -32,3 +32,18 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tavola-test-")
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """A DataFrame of ``table``'s declared schema from dict rows; missing columns are NULL."""
+    from tavola.sources.schemas import SCHEMAS
+
+    schema = SCHEMAS[table]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def write_table(spark, folder: str, table: str, rows: list[dict], file_name: str | None = None) -> str:
+    """Write ``rows`` as table ``table`` under ``folder`` (one Parquet folder per table or file name)."""
+    path = os.path.join(folder, file_name or f"{table}.parquet")
+    frame(spark, table, rows).coalesce(1).write.mode("overwrite").parquet(path)
+    return path
