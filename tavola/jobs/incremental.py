@@ -23,8 +23,11 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def read_new_files(spark: SparkSession, source: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of ``table`` under ``source`` (a folder or one file)."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A stream over the Parquet files of ``table`` under ``source`` (a folder or one file).
+
+    Files are found in sub-folders too, so a landing zone can be laid out by date.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     return reader.parquet(stream_source_path(source))
