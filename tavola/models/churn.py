@@ -6,7 +6,8 @@ how many of its moves went to a cheaper plan. A customer is *active* at D when i
 latest state is not churn. The label is whether a churn state starts in (D, D + horizon].
 
 Training uses the snapshot ``as_of - horizon`` (whose labels are fully observed);
-scoring uses ``as_of``, by default the last start date in the history. The model is a
+scoring uses ``as_of``. By default ``as_of`` is the 99.9th percentile of start dates, so
+a few stray future-dated rows do not move the snapshot past the real activity. The model is a
 Spark ML logistic regression, so training and scoring are distributed; features are
 grouped aggregates per customer (map-side partial aggregation), never a per-customer
 window over raw rows.
@@ -24,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.operators.transitions import with_next
+from tavola.operators.transitions import day_number, with_next
 
 CHURN_PLAN = 4
 HORIZON_DAYS = 90
@@ -40,10 +41,15 @@ def _rank(plan: Column) -> Column:
     return expr
 
 
+# Quantile of start dates taken as the default snapshot date.
+DEFAULT_SNAPSHOT_QUANTILE = 0.999
+
+
 def _as_of_column(history: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """A one-row frame with the snapshot date ``_as_of`` (the last start date by default)."""
+    """A one-row frame with the snapshot date ``_as_of``."""
     if as_of is None:
-        return history.agg(F.max("start_date").alias("_as_of"))
+        day = F.percentile_approx(day_number("start_date"), DEFAULT_SNAPSHOT_QUANTILE, 10_000)
+        return history.agg(F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).alias("_as_of"))
     return history.agg(F.lit(str(as_of)).cast("date").alias("_as_of"))
 
 
