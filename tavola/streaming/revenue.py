@@ -58,32 +58,37 @@ def _contribution(year_month, amount, completed, sign: int) -> list[tuple]:
     return [(year_month, Decimal(amount) * sign, sign, sign)]
 
 
+_DELTA_COLUMNS = ["year_month", "revenue_delta", "orders_delta", "amounts_delta"]
+
+
 def apply_latest_version(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep one order's latest version in state and emit the change it makes to monthly totals.
 
     A newer version retracts the previous one's contribution (if it was completed) and adds
     its own; an older or equal version changes nothing.
     """
-    latest = None
+    best = None
     for pdf in versions:
         if pdf.empty:
             continue
-        row = pdf.loc[pdf["version"].idxmax()]
-        if latest is None or row["version"] > latest["version"]:
-            latest = row
-    if latest is None:
+        stamps = pdf["version"].to_numpy()
+        i = int(stamps.argmax())
+        if best is None or stamps[i] > best[0]:
+            amount = pdf["amount"].iat[i]
+            best = (int(stamps[i]), pdf["year_month"].iat[i], None if pd.isna(amount) else amount,
+                    bool(pdf["completed"].iat[i]))
+    if best is None:
         return
     deltas: list[tuple] = []
     if state.exists:
         old_version, old_month, old_amount, old_completed = state.get
-        if latest["version"] <= old_version:
+        if best[0] <= old_version:
             return
         deltas += _contribution(old_month, old_amount, old_completed, -1)
-    amount = None if pd.isna(latest["amount"]) else latest["amount"]
-    deltas += _contribution(latest["year_month"], amount, bool(latest["completed"]), +1)
-    state.update((int(latest["version"]), latest["year_month"], amount, bool(latest["completed"])))
+    deltas += _contribution(best[1], best[2], best[3], +1)
+    state.update(best)
     if deltas:
-        yield pd.DataFrame(deltas, columns=["year_month", "revenue_delta", "orders_delta", "amounts_delta"])
+        yield pd.DataFrame.from_records(deltas, columns=_DELTA_COLUMNS)
 
 
 def order_versions(feed: DataFrame) -> DataFrame:
