@@ -8,6 +8,7 @@ executor can reach them, then reads the written table back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tavola.jobs import tables as jobs
 from tavola.models.churn import churn_propensity
 from tavola.plans.report import ANALYSES
 from tavola.session import work_path
+from tavola.sources.schemas import SCHEMAS
 from tavola.sources.tables import Snapshot, table_path
 from tavola.streaming.revenue import LateDeliveryAlertStream, MonthlyOrderRevenueStream, ShopHourlyRevenueStream
 
@@ -109,12 +111,15 @@ def churn_propensity_at(spark: SparkSession, data_dir: str, as_of: dt.date | str
     return churn_propensity(Snapshot(spark, data_dir).get("plan_history_distinct"), as_of)
 
 
-def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | None = None,
+                            concurrency: int = 4) -> DataFrame:
     """Run every domain analysis on one snapshot and write each result set under ``output``.
 
     The current-orders view, shared by most analyses, is written once first and read back
     (which also cuts its lineage), so the order feed is merged a single time per run.
-    Returns one row per analysis: name, rows written and the path.
+    Analyses are independent Spark jobs; ``concurrency`` of them are submitted at a time
+    so small jobs overlap on the cluster. Returns one row per analysis: name, rows written
+    and the path.
     """
     output = output or _folder(spark, "report")
     snapshot = Snapshot(spark, data_dir)
@@ -122,11 +127,17 @@ def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | No
     snapshot.get("current_orders").write.mode("overwrite").parquet(current)
     snapshot.put("current_orders", spark.read.parquet(current))
     snapshot.put("delivery_orders", snapshot.get("current_orders").where(F.col("channel") == "delivery"))
-    written = []
-    for name, run in ANALYSES.items():
+    for name in [*SCHEMAS, "plan_history_distinct"]:
+        snapshot.get(name)
+
+    def write(item: tuple[str, object]) -> tuple[str, str]:
+        name, run = item
         path = f"{output}/{name}"
         run(spark, data_dir, snapshot=snapshot).write.mode("overwrite").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        written = list(pool.map(write, ANALYSES.items()))
     manifest = spark.createDataFrame(written, "analysis string, path string")
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("analysis"), "rows") for name, path in written]

@@ -6,7 +6,6 @@ command-line use; on a cluster the caller brings its own session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,13 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach, and it
-    is used as is. Only when it is unset (local runs and tests) is a fresh folder made.
+    is used as is. Only a local session without one (local runs and tests) gets a fresh
+    folder; a cluster session without one is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder on shared storage for cluster runs")
     folder = tempfile.mkdtemp(prefix="tavola-checkpoints-")
     spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -59,21 +62,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared checkpoint folder for one run's outputs."""
     root = ensure_checkpoint_dir(spark)
     return "/".join([root, "tavola", *parts, uuid.uuid4().hex])
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through Hadoop's file system, so it works on any cluster store."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
