@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.functions.exact import as_decimal
+from tavola.functions.columns import month_label
+from tavola.functions.exact import as_decimal, percent
 from tavola.operators.asof import first_on_or_after, last_before, within_days
 from tavola.operators.ranking import rows_at_group_extreme, top_k
 from tavola.plans.binding import on_tables
@@ -108,6 +109,27 @@ def first_week_points(log: DataFrame, products: DataFrame, members: DataFrame, l
     return out.orderBy(F.col("customer_id").asc(), F.col("points").desc(), F.col("product_name").asc())
 
 
+def member_retention(log: DataFrame, members: DataFrame, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per join month, members and how many bought within the first N days of membership.
+
+    A member is active within N days when it has a purchase (any product, known or not)
+    dated from its join day to join day + N - 1. Purchases are first reduced to distinct
+    (customer, date) pairs, which bounds a busy customer's rows by days; each member's
+    first purchase gap is then a grouped minimum. Members with a NULL join date have no
+    cohort and are left out. ``pct_active_<N>d`` is 100 x active / members, rounded half
+    away from zero to two places.
+    """
+    days = log.select("customer_id", "order_date").distinct()
+    dated = members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
+    gaps = days.join(dated, "customer_id", "inner").where(F.col("order_date") >= F.col("join_date")).groupBy(
+        "customer_id").agg(F.min(F.datediff("order_date", "join_date")).alias("_first_gap"))
+    cohort = dated.join(gaps, "customer_id", "left").withColumn("join_month", month_label("join_date"))
+    counts = [F.count(F.when(F.col("_first_gap") < n, 1)).alias(f"active_{n}d") for n in horizons]
+    out = cohort.groupBy("join_month").agg(F.count(F.lit(1)).alias("members"), *counts)
+    shares = [percent(F.col(f"active_{n}d"), F.col("members")).alias(f"pct_active_{n}d") for n in horizons]
+    return out.select("join_month", "members", *[f"active_{n}d" for n in horizons], *shares).orderBy("join_month")
+
+
 _LOG_PRODUCTS = {"log": "purchase_log", "products": "product_master"}
 _LOG_PRODUCTS_MEMBERS = {**_LOG_PRODUCTS, "members": "loyalty_members"}
 
@@ -121,3 +143,4 @@ last_items_before_joining_at = on_tables(last_items_before_joining, **_LOG_PRODU
 spend_before_joining_at = on_tables(spend_before_joining, **_LOG_PRODUCTS_MEMBERS)
 points_at = on_tables(points, **_LOG_PRODUCTS)
 first_week_points_at = on_tables(first_week_points, **_LOG_PRODUCTS_MEMBERS)
+member_retention_at = on_tables(member_retention, log="purchase_log", members="loyalty_members")

@@ -19,17 +19,34 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def runner_scorecard(orders: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per runner: trips, trips of completed orders, their mean minutes and late share."""
+def _scorecard(orders: DataFrame, trips: DataFrame, by: list) -> DataFrame:
     joined = trips.join(orders.select("order_id", "order_status", "promised_delivery_datetime"), "order_id", "left")
     done = F.coalesce(F.col("order_status") == "completed", F.lit(False))
-    out = joined.groupBy("runner_id").agg(
+    return joined.groupBy("runner_id", *by).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(done, 1)).alias("completed_trips"),
         exact_mean(F.when(done, trip_minutes())).alias("avg_minutes"),
         percent(F.count(F.when(done & is_late(), 1)), F.count(F.when(done, 1))).alias("pct_late"),
     )
-    return out.orderBy("runner_id")
+
+
+def runner_scorecard(orders: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per runner: trips, trips of completed orders, their mean minutes and late share.
+
+    Every trip counts in ``trips``; a trip whose order has no current row is not completed.
+    """
+    return _scorecard(orders, trips, []).orderBy("runner_id")
+
+
+def runner_monthly_scorecard(orders: DataFrame, trips: DataFrame) -> DataFrame:
+    """The runner scorecard per calendar month of pickup ('yyyy-MM'; NULL pickups form their own month).
+
+    Rows per runner grow with months, not with trips, so courier performance can be
+    followed over time.
+    """
+    out = _scorecard(orders, trips, [month_label("pickup_time").alias("year_month")])
+    return out.select("runner_id", "year_month", "trips", "completed_trips", "avg_minutes", "pct_late").orderBy(
+        "runner_id", F.col("year_month").asc_nulls_first())
 
 
 def customer_order_summary(orders: DataFrame, members: DataFrame) -> DataFrame:
@@ -89,6 +106,7 @@ def approx_delivery_minutes_percentiles(orders: DataFrame, trips: DataFrame,
 _TRIPS = {"orders": "current_orders", "trips": "courier_trips"}
 
 runner_scorecard_at = on_tables(runner_scorecard, **_TRIPS)
+runner_monthly_scorecard_at = on_tables(runner_monthly_scorecard, **_TRIPS)
 customer_order_summary_at = on_tables(customer_order_summary, orders="current_orders", members="loyalty_members")
 ingredient_monthly_cost_at = on_tables(ingredient_monthly_cost, orders="current_orders", lines="order_lines",
                                        recipes="recipes")

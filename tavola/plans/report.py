@@ -88,6 +88,9 @@ ANALYSES = {
     "segment_category_ranking": segment.category_ranking_at,
     "segment_rank_range": segment.rank_range_at,
     "runner_scorecard": operations.runner_scorecard_at,
+    "runner_monthly_scorecard": operations.runner_monthly_scorecard_at,
+    "loyalty_member_retention": loyalty.member_retention_at,
+    "segment_rank_trend": segment.rank_trend_at,
     "customer_order_summary": operations.customer_order_summary_at,
     "ingredient_monthly_cost": operations.ingredient_monthly_cost_at,
     "approx_monthly_active_customers": operations.approx_monthly_active_customers_at,

@@ -9,7 +9,7 @@ unparseable labels first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import parse_month_label
@@ -119,6 +119,26 @@ def rank_range(metrics: DataFrame) -> DataFrame:
     return out.where(F.col("rank_improvement") > 0)
 
 
+def rank_trend(metrics: DataFrame) -> DataFrame:
+    """Each segment's best ranking per month next to its best ranking in its previous panel month.
+
+    Rows with a month label that does not parse are left out; repeated rows of a segment
+    and month collapse to the best (lowest) ranking. ``rank_change`` is the previous
+    ranking minus the current one, so a positive value is an improvement; the first month
+    of a segment has no previous month. After the grouping a segment has one row per
+    month, so each segment's window is bounded by the number of months in the panel.
+    """
+    dated = metrics.withColumn("month_start", parse_month_label("month_year")).where(
+        F.col("month_start").isNotNull()).groupBy("segment_id", "month_start").agg(F.min("ranking").alias("ranking"))
+    w = Window.partitionBy("segment_id").orderBy("month_start")
+    out = dated.select(
+        "segment_id", "month_start", "ranking",
+        F.lag("month_start").over(w).alias("previous_month_start"),
+        F.lag("ranking").over(w).alias("previous_ranking"),
+    ).withColumn("rank_change", F.col("previous_ranking") - F.col("ranking"))
+    return out.orderBy("segment_id", "month_start")
+
+
 _METRICS = {"metrics": "segment_metrics"}
 _METRICS_MAP = {"metrics": "segment_metrics", "segment_map": "segment_map"}
 
@@ -135,3 +155,4 @@ top_category_per_month_at = on_tables(top_category_per_month, **_METRICS_MAP)
 always_top_ranked_at = on_tables(always_top_ranked, **_METRICS)
 category_ranking_at = on_tables(category_ranking, **_METRICS_MAP)
 rank_range_at = on_tables(rank_range, **_METRICS)
+rank_trend_at = on_tables(rank_trend, **_METRICS)
