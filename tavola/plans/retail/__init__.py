@@ -8,10 +8,6 @@ grouped exactly as stored, so products sharing a name merge.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-from fractions import Fraction
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,35 +81,6 @@ def category_discount(sales: DataFrame, products: DataFrame) -> DataFrame:
         exact_mean("discount").alias("avg_discount"))
 
 
-def _round_cents(value: Fraction | None) -> Decimal | None:
-    if value is None:
-        return None
-    cents = abs(value) * 100
-    whole = int(cents + Fraction(1, 2))  # floor(|x| + 1/2): half away from zero
-    signed = -whole if value < 0 else whole
-    return (Decimal(signed) / Decimal(100)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-
-
-def _gross_up(per_discount: pd.DataFrame) -> pd.DataFrame:
-    """Exact sums over the per-discount revenue rows of one shop (a bounded set)."""
-    with_total: Fraction | None = None
-    without_total: Fraction | None = None
-    for revenue, discount in zip(per_discount["revenue"], per_discount["discount"]):
-        if revenue is None or pd.isna(revenue):
-            continue
-        rev = Fraction(Decimal(revenue))
-        with_total = rev if with_total is None else with_total + rev
-        if discount is None or pd.isna(discount) or Decimal(discount) == 1:
-            continue
-        grossed = rev / (1 - Fraction(Decimal(discount)))
-        without_total = grossed if without_total is None else without_total + grossed
-    impact = None if with_total is None or without_total is None else with_total - without_total
-    return pd.DataFrame({
-        "revenue_without_discount": [_round_cents(without_total)],
-        "discount_impact": [_round_cents(impact)],
-    })
-
-
 def discount_impact(sales: DataFrame) -> DataFrame:
     """Revenue as charged, revenue grossed up by the discount, and their difference.
 
@@ -125,7 +92,7 @@ def discount_impact(sales: DataFrame) -> DataFrame:
     """
     per_discount = sales.groupBy("discount").agg(F.sum(revenue()).alias("revenue"))
     grossed = per_discount.groupBy(F.lit(0).alias("_one")).applyInPandas(
-        _gross_up,
+        _gross_up_function(),
         schema="revenue_without_discount decimal(38,2), discount_impact decimal(38,2)",
     ).withColumn("_one", F.lit(0))
     charged = sales.agg(as_decimal(F.sum(revenue())).alias("revenue_with_discount")).withColumn("_one", F.lit(0))
@@ -133,6 +100,42 @@ def discount_impact(sales: DataFrame) -> DataFrame:
     return out.select("revenue_with_discount", "revenue_without_discount", "discount_impact")
 
 
+def _gross_up_function():
+    """The pandas function summing per-discount revenue exactly.
+
+    It is built as a closure that needs nothing from this package, so it is shipped to
+    the Python workers by value and runs even where the package is not installed.
+    """
+
+    def gross_up(per_discount):
+        from decimal import ROUND_HALF_UP, Decimal
+        from fractions import Fraction
+
+        import pandas
+
+        def cents(value):
+            if value is None:
+                return None
+            whole = int(abs(value) * 100 + Fraction(1, 2))  # floor(|x| + 1/2): half away from zero
+            signed = -whole if value < 0 else whole
+            return (Decimal(signed) / Decimal(100)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+        with_total = without_total = None
+        for amount, discount in zip(per_discount["revenue"], per_discount["discount"]):
+            if amount is None or pandas.isna(amount):
+                continue
+            rev = Fraction(Decimal(amount))
+            with_total = rev if with_total is None else with_total + rev
+            if discount is None or pandas.isna(discount) or Decimal(discount) == 1:
+                continue
+            grossed = rev / (1 - Fraction(Decimal(discount)))
+            without_total = grossed if without_total is None else without_total + grossed
+        impact = None if with_total is None or without_total is None else with_total - without_total
+        return pandas.DataFrame({"revenue_without_discount": [cents(without_total)], "discount_impact": [cents(impact)]})
+
+    return gross_up
+
+
 def member_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per membership flag (NULL is its own group)."""
     return sales.groupBy("member").agg(as_decimal(F.sum(revenue())).alias("total_revenue"))
