@@ -10,23 +10,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tavola.functions.columns import month_label, whole_minutes
+from tavola.functions.columns import month_label, normalized_status, whole_minutes
 from tavola.jobs.incremental import read_new_files
 from tavola.sources import storage
 from tavola.sources.schemas import FOOD_ORDERS
 from tavola.sources.tables import current_orders
 
-# What the monthly totals need of each order version.
-ORDER_COLUMNS = ["order_id", "order_datetime", "total_amount", "order_status", "updated_at"]
-ORDER_STATE = T.StructType([FOOD_ORDERS[c] for c in ORDER_COLUMNS])
-MONTHLY_RESULT = T.StructType([
+# Running monthly totals; amounts_count counts completed orders with an amount, so a month
+# whose amounts are all NULL reads NULL, as a plain sum would.
+MONTHLY_STATE = T.StructType([
     T.StructField("year_month", T.StringType()),
     T.StructField("monthly_revenue", T.DecimalType(38, 2)),
     T.StructField("orders_count", T.LongType()),
+    T.StructField("amounts_count", T.LongType()),
 ])
 HOURLY_RESULT = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
@@ -41,36 +41,84 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.start()
 
 
-def _start(writer, checkpoint: str, trigger: dict | None):
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def order_versions(feed: DataFrame) -> DataFrame:
+    """Each order version reduced to what monthly totals need, stamped with its micro-batch time.
+
+    In a micro-batch ``current_timestamp()`` is the batch time, recorded in the offset log,
+    so a batch replayed after a stop carries the same stamp.
+    """
+    return feed.select(
+        "order_id",
+        F.struct(
+            F.col("updated_at").alias("updated_at"),
+            F.current_timestamp().alias("seen_at"),
+            month_label("order_datetime").alias("year_month"),
+            F.col("total_amount").alias("amount"),
+            F.coalesce(normalized_status("order_status") == "completed", F.lit(False)).alias("completed"),
+        ).alias("version"),
+    )
 
 
-def monthly_totals(state: DataFrame) -> DataFrame:
-    """Completed revenue and orders per month of the current orders in ``state``."""
-    done = state.where(F.col("order_status") == "completed")
-    return done.groupBy(month_label("order_datetime").alias("year_month")).agg(
-        F.sum("total_amount").cast(T.DecimalType(38, 2)).alias("monthly_revenue"),
-        F.count(F.lit(1)).alias("orders_count"),
+def _contribution(version: Column, sign: int) -> Column:
+    """One month delta row for a version: its amount, one order and one amount (if present)."""
+    return F.struct(
+        version["year_month"].alias("year_month"),
+        (version["amount"] * F.lit(sign)).alias("revenue_delta"),
+        F.lit(sign).cast("long").alias("orders_delta"),
+        F.when(version["amount"].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("amounts_delta"),
     )
 
 
+def month_deltas(changed: DataFrame) -> DataFrame:
+    """Month deltas of the orders a micro-batch changed.
+
+    ``changed`` holds, per order, every version seen so far. The versions stamped with this
+    batch's time are new; the latest earlier version was the current one before the
+    batch. When the latest version overall is newer than that, the order retracts the old
+    contribution (if it was completed) and adds the new one (if completed).
+    """
+    batch_time = F.array_max(F.transform("versions", lambda v: v["seen_at"]))
+    before = F.array_max(F.filter("versions", lambda v: v["seen_at"] < batch_time))
+    # Struct order compares updated_at first; equal updated_at means identical copies.
+    after = F.array_max("versions")
+    moved = before.isNull() | (after["updated_at"] > before["updated_at"])
+    rows = changed.select(before.alias("before"), after.alias("after")).where(moved)
+    retract = rows.where(F.col("before").isNotNull() & F.col("before.completed")).select(
+        _contribution(F.col("before"), -1).alias("d"))
+    add = rows.where(F.col("after.completed")).select(_contribution(F.col("after"), 1).alias("d"))
+    return retract.unionByName(add).select("d.*")
+
+
+def merge_month_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Add one batch's month deltas to the previous monthly totals; months left empty drop out."""
+    batch = deltas.groupBy("year_month").agg(F.sum("revenue_delta").alias("_rev"), F.sum("orders_delta").alias("_n"),
+                                             F.sum("amounts_delta").alias("_a"))
+    merged = previous.join(batch, "year_month", "full_outer")
+
+    def plus(total: str, delta: str):
+        return F.coalesce(F.col(total), F.lit(0)) + F.coalesce(F.col(delta), F.lit(0))
+
+    out = merged.select(
+        "year_month",
+        plus("monthly_revenue", "_rev").cast(T.DecimalType(38, 2)).alias("monthly_revenue"),
+        plus("orders_count", "_n").cast("long").alias("orders_count"),
+        plus("amounts_count", "_a").cast("long").alias("amounts_count"),
+    )
+    return out.where(F.col("orders_count") > 0)
+
+
 @dataclass
 class MonthlyOrderRevenueStream:
     """Completed revenue and orders per month, maintained from the order change feed.
 
-    State is a versioned table of each order's current version (only the columns the
-    totals need). Micro-batch n folds its versions into state version n - 1 with the
-    latest-``updated_at`` rule, writes state version n, then the monthly totals of that
-    state as result version n. A late version therefore replaces the earlier one and moves
-    its order between states and months; an older version changes nothing; and a batch
-    replayed after a stop rebuilds the same versions from n - 1, so nothing counts twice.
-
-    The fold is all JVM work (one shuffle on order_id of batch plus state) and rewrites
-    the state each batch, so triggers should be sized to the state (hourly or daily at
-    very large scale). A per-order state-store design was measured about ten times slower
-    per row locally, because each order key costs a Python call.
+    A streaming aggregation keyed by order_id keeps every version seen of each order in
+    Spark's state store (JVM; RocksDB-backed where configured) and, in update mode, emits
+    only the orders a micro-batch touched. ``month_deltas`` turns those into retractions
+    of the previous current version and additions of the new one, so a late version moves
+    its order between states and months and an older version changes nothing. The deltas
+    are added to a small versioned result table (one row per month): batch n reads result
+    version n - 1 and writes version n, so a batch replayed after a stop rewrites the same
+    version and nothing counts twice. Work per batch grows with the batch, not with history.
     """
 
     source: str
@@ -78,29 +126,22 @@ class MonthlyOrderRevenueStream:
     checkpoint: str
     trigger: dict | None = field(default=None)
 
-    @property
-    def state_table(self) -> str:
-        return f"{self.table.rstrip('/')}/_state"
-
-    @property
-    def result_table(self) -> str:
-        return f"{self.table.rstrip('/')}/totals"
-
     def run(self, spark: SparkSession) -> None:
-        versions = read_new_files(spark, self.source, "food_orders").select(*ORDER_COLUMNS)
+        versions = order_versions(read_new_files(spark, self.source, "food_orders"))
+        per_order = versions.groupBy("order_id").agg(F.collect_list("version").alias("versions"))
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            session = batch.sparkSession
-            previous = storage.read_latest(session, self.state_table, ORDER_STATE, below=batch_id)
-            state = current_orders(previous.unionByName(batch))
-            storage.write_version(state, self.state_table, batch_id)
-            written = session.read.schema(ORDER_STATE).parquet(storage.version_path(self.state_table, batch_id))
-            storage.write_version(monthly_totals(written), self.result_table, batch_id)
+        def handle(changed: DataFrame, batch_id: int) -> None:
+            session = changed.sparkSession
+            previous = storage.read_latest(session, self.table, MONTHLY_STATE, below=batch_id)
+            storage.write_version(merge_month_deltas(previous, month_deltas(changed)), self.table, batch_id)
 
-        _start(versions.writeStream.foreachBatch(handle), self.checkpoint, self.trigger).awaitTermination()
+        writer = per_order.writeStream.outputMode("update").foreachBatch(handle)
+        _start(writer, self.checkpoint, self.trigger).awaitTermination()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return storage.read_latest(spark, self.result_table, MONTHLY_RESULT).orderBy("year_month")
+        totals = storage.read_latest(spark, self.table, MONTHLY_STATE)
+        revenue = F.when(F.col("amounts_count") > 0, F.col("monthly_revenue"))
+        return totals.select("year_month", revenue.alias("monthly_revenue"), "orders_count").orderBy("year_month")
 
 
 def merge_windows(previous: DataFrame, updated: DataFrame) -> DataFrame:
