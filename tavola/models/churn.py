@@ -106,7 +106,7 @@ def training_set(history: DataFrame, as_of: dt.date | str | None = None, horizon
 def _pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=["current_plan"], outputCols=["plan_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["plan_vec", *NUMERIC_FEATURES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
     return Pipeline(stages=[encoder, assembler, model])
 
 
