@@ -7,8 +7,9 @@ bound the distance between two documents. The join runs on regions that recur:
 * Documents without a common shingle lie at distance 1, where no pivot can tell them apart.
   The first regions therefore gather documents by their rarest shingles: as many of them as
   guarantee that linked documents meet in at least one region.
-* In each region one document is the pivot and every other one is measured against it.
-  Those within the link distance are linked to it. They need no comparison with each other:
+* In each region one document is the pivot and every other one is measured against it:
+  first on the region keys, which bound the similarity from above, then, where that bound
+  allows a link, on whole sets. Those within the link distance are linked to it. They need no comparison with each other:
   the links to the pivot already connect them.
 * Documents outside form the next region, together with the linked ones whose distance to the
   pivot lies within the triangle-inequality window of an outside one. That region is joined
@@ -23,6 +24,7 @@ Repeated rows are copies of each other. Other columns are ignored.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,15 +46,27 @@ FREQUENT_AT_MOST = 50_000
 
 
 def _binary_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(class, shingles): sorted 64-bit hashes as bytes."""
+    """(class, shingles): the sorted hashes, of which the upper six bytes are kept."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"class": batch.column("class"),
-                                   "shingles": pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), words)],
+            found = list(shingle_sets(batch.column("text"), words))
+            yield pa.record_batch({"class": pa.array([_class_of(s) for s in found], pa.int64()),
+                                   "shingles": pa.array([s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in found],
                                                         pa.binary())})
 
-    return documents.select("class", "text").mapInArrow(run, "class long, shingles binary")
+    return documents.select("text").mapInArrow(run, "class long, shingles binary").where("class is not null")
+
+
+def _from_binary(shingles: pa.BinaryScalar) -> np.ndarray:
+    stored = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(stored, ((0, 0), (0, 2))).view(np.uint64).ravel()
+
+
+def _class_of(shingles: np.ndarray) -> int | None:
+    """A hash of the whole set, null for an empty one."""
+    size = len(shingles)
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(size)).view(np.int64)[0]) if size else None
 
 
 def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +101,7 @@ def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PE
             for found in shingle_sets(batch.column("text"), words):
                 size = len(found)
                 sizes.append(size)
-                classes.append(int(mix(mix(found).sum(keepdims=True) + np.uint64(size)).view(np.int64)[0]) if size else None)
+                classes.append(_class_of(found))
                 keys = size + (-size * percent // 100) + 1 if size else 0
                 at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1) if len(hashes) else None
                 often = hashes[at] == found if len(hashes) else np.zeros(size, bool)
@@ -116,15 +130,29 @@ def _with_pivots(rows: DataFrame) -> DataFrame:
     return rows.join(pivots.where("pivot < last").drop("last"), "key")
 
 
-def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _bounded(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """(a, b, shared, total, possible): the most that each pair can share, judged by region keys.
+
+    Beyond the common keys two sets can share no more than what one of them has besides its keys.
+    """
+    sides = [keys.select(F.col("class").alias(side), F.col("size").alias(f"{side}_size"), F.col("keys").alias(f"{side}_keys"))
+             for side in "ab"]
+    most = F.size(F.array_intersect("a_keys", "b_keys")) + F.greatest(
+        F.col("a_size") - F.size("a_keys"), F.col("b_size") - F.size("b_keys"))
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .select("a", "b", F.least(most, "a_size", "b_size").alias("shared"), (F.col("a_size") + F.col("b_size")).alias("sizes"))
+            .select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
+            .withColumn("possible", F.col("shared") * 100 >= F.col("total") * percent))
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, shared, total): sizes of intersection and union of each pair of classes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared, total = [], []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                left = np.frombuffer(left.as_buffer(), np.uint64)
-                right = np.frombuffer(right.as_buffer(), np.uint64)
+                left, right = _from_binary(left), _from_binary(right)
                 at = np.minimum(np.searchsorted(right, left), len(right) - 1)
                 shared.append(int((right[at] == left).sum()))
                 total.append(len(left) + len(right) - shared[-1])
@@ -137,7 +165,7 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(a, b, shared, total): links that connect every group of similar classes."""
+    """(a, b): links that connect every group of similar classes."""
     rare = classes.select(F.explode("rare").alias("key"), "class")
     common = classes.where(F.size("common") > 0).select(F.explode("common").alias("key"), "class").distinct()
     first = F.expr("min(class) over (partition by key)")
@@ -145,30 +173,40 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
     regions = materialized(
         rare.withColumn("pivot", first).withColumn("last", last).where("pivot < last").drop("last")
         .union(_with_pivots(common)), "regions")
-
-    wanted = regions.select("class").distinct()
-    owners = classes.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialized(_binary_sets(documents.join(owners, "doc_id"), words).dropDuplicates(["class"]), "shingle_sets")
+    keys = materialized(
+        classes.join(regions.select("class").distinct(), "class", "left_semi")
+        .select("class", "doc_id", F.struct(F.col("n_shingles").alias("size"), F.concat("rare", "common").alias("keys")).alias("own"))
+        .groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
+        .select("class", "doc_id", "own.*"), "region_keys")
 
     linked = F.col("shared") * 100 >= F.col("total") * percent
     reach = 1 - percent / 100 + 1e-9
-    links = None
-    for level in range(LEVELS):
-        pairs = regions.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct()
-        distances = materialized(measured(pairs, sets), "distances")
-        links = distances.where(linked) if links is None else links.union(distances.where(linked))
-        outside = distances.select(F.col("a").alias("class"), F.col("b").alias("pivot"), (~linked).alias("outside"),
-                                   (1 - F.col("shared") / F.col("total")).alias("distance"))
-        placed = regions.where("class <> pivot").join(outside, ["class", "pivot"])
+
+    def distances(pairs: DataFrame) -> DataFrame:
+        """(a, b, shared, total) of each pair; for those that can't link, the most they can share."""
+        bounded = materialized(_bounded(pairs, keys, percent), "bounded")
+        near = bounded.where("possible").select("a", "b")
+        owners = keys.join(near.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
+        texts = documents.join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
+        sets = materialized(_binary_sets(texts, words), "shingle_sets")
+        return materialized(_measured(near, sets).union(bounded.where("not possible").drop("possible")), "distances")
+
+    found = []
+    for _ in range(LEVELS):
+        measured = distances(regions.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct())
+        found.append(measured.where(linked).select("a", "b"))
+        placed = regions.where("class <> pivot").join(measured.select(
+            F.col("a").alias("class"), F.col("b").alias("pivot"), (~linked).alias("outside"),
+            (1 - F.col("shared") / F.col("total")).alias("distance")), ["class", "pivot"])
         nearest = placed.where("outside").groupBy("key").agg(F.min("distance").alias("nearest"))
         rest = (placed.join(nearest, "key").where(F.col("outside") | (F.col("distance") >= F.col("nearest") - reach))
                 .select("key", "class"))
         regions = materialized(_with_pivots(rest), "regions")
         if regions.isEmpty():
-            return links
+            return functools.reduce(DataFrame.union, found)
     left, right = regions.select("key", F.col("class").alias("a")), regions.select("key", F.col("class").alias("b"))
-    pairs = left.join(right, "key").where("a < b").select("a", "b").distinct()
-    return links.union(measured(pairs, sets).where(linked))
+    found.append(distances(left.join(right, "key").where("a < b").select("a", "b").distinct()).where(linked).select("a", "b"))
+    return functools.reduce(DataFrame.union, found)
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
