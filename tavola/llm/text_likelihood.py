@@ -28,7 +28,9 @@ from tavola.llm.tables import id_fold, materialized, table
 from tavola.llm.textbytes import text_blocks, word_hashes
 
 # One window of training text per this many windows of a text, one at least.
-ONE_WINDOW_IN = 24
+ONE_WINDOW_IN = 4
+# Every task trains on one in so many of its windows; neighbour counts use all.
+REFINED_ONE_IN = 8
 STARTING_WINDOWS = 12_000
 LOOKED_UP = 100_000
 END_WORD = 1
@@ -101,7 +103,9 @@ def train(gathered: DataFrame) -> tuple[dict[str, np.ndarray], lm.Vocabulary]:
     vocabulary.follow(_neighbours(windows, vocabulary))
     share = min(1.0, STARTING_WINDOWS / total)
     start = windows.where(F.pmod(F.xxhash64("ids"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(2 * STARTING_WINDOWS)
-    weights = lm.fit(lm.random_weights(), vocabulary, _stacked(start.toPandas()["ids"]))
+    start = _stacked(start.toPandas()["ids"])
+    start = np.tile(start, (min(8, -(-STARTING_WINDOWS // len(start))), 1))
+    weights = lm.fit(lm.random_weights(), vocabulary, start)
     shared = gathered.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +127,10 @@ def train(gathered: DataFrame) -> tuple[dict[str, np.ndarray], lm.Vocabulary]:
             yield pa.record_batch({"seen": pa.array([seen], pa.int64()), "weights": pa.array([sums.tobytes()], pa.binary())})
 
     kind = "seen long, weights binary"
-    results = windows.mapInArrow(refine, kind).repartition(8).mapInArrow(add_up, kind).toPandas()
+    refined_on = windows.where(F.pmod(F.xxhash64("ids", F.lit(1)), F.lit(REFINED_ONE_IN)) == 0)
+    results = refined_on.mapInArrow(refine, kind).repartition(8).mapInArrow(add_up, kind).toPandas()
+    if results.empty:
+        return weights, vocabulary
     mean = sum(np.frombuffer(value, np.float64) for value in results["weights"]) / results["seen"].sum()
     refined, at = {}, 0
     for name, value in weights.items():
