@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from tavola.llm.tables import table
 
 WINDOW = 10
-SIGNATURE_BITS = 1 << 20
-ANCHOR_SLOTS = 1 << 18
+BITMAP_BITS = 1 << 18
 # Windows up to this many are sent to every executor (about 100 bytes each); more are shuffled.
 BROADCAST_WINDOWS = 500_000
 _CANDIDATES = "array<struct<start:int,length:int,ngram:string>>"
@@ -47,8 +46,24 @@ def _let(value: Column, use) -> Column:
 
 def _signature(words: Column, start: Column, length: int) -> Column:
     """Bitmap place of the window of fully lower-cased words: its first, middle and last word."""
-    picked = [F.get(words, start + offset) for offset in (0, length // 2, length - 1)]
-    return F.pmod(F.xxhash64(*picked), F.lit(SIGNATURE_BITS))
+    return F.pmod(F.hash(*[F.get(words, start + offset) for offset in (0, length // 2, length - 1)]), F.lit(BITMAP_BITS))
+
+
+def _anchor(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(BITMAP_BITS))
+
+
+def _bitmap(places: DataFrame) -> Column:
+    """The places (column ``place``) as an array literal of 64-bit numbers; its size is fixed."""
+    packed = places.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
+    bits = ["0"] * (BITMAP_BITS // 64)
+    for row in packed.collect():
+        bits[row["slot"]] = str(row["bits"])
+    return F.split(F.lit(",".join(bits)), ",").cast("array<bigint>")
+
+
+def _is_set(bitmap: Column, place: Column) -> Column:
+    return F.getbit(F.get(bitmap, F.shiftright(place, 6)), place % 64) == 1
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -62,39 +77,22 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("length", "ngram").agg(F.collect_set("item_id").alias("items")))
 
 
-def _anchor(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(ANCHOR_SLOTS))
-
-
 def _filters(windows: DataFrame, length: int) -> tuple[Column, Column]:
-    """Anchor flags and signature bits of the windows of one length, as array literals of fixed size."""
+    """Bitmaps of the windows of one length: their longest words, and their signatures."""
     words = windows.where(F.col("length") == length).select(F.split(F.lower("ngram"), " ").alias("words"))
     longest = F.array_max(F.transform("words", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
-    flags = ["0"] * ANCHOR_SLOTS
-    for row in words.select(_anchor(longest).alias("slot")).distinct().collect():
-        flags[row["slot"]] = "1"
-    places = words.select(_signature(F.col("words"), F.lit(0), length).alias("place"))
-    packed = places.groupBy((F.col("place") / 64).cast("int").alias("slot")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
-    bits = ["0"] * (SIGNATURE_BITS // 64)
-    for row in packed.collect():
-        bits[row["slot"]] = str(row["bits"])
-    return (F.split(F.lit(",".join(flags)), ",").cast("array<boolean>"),
-            F.split(F.lit(",".join(bits)), ",").cast("array<bigint>"))
+    return (_bitmap(words.select(_anchor(longest).alias("place"))),
+            _bitmap(words.select(_signature(F.col("words"), F.lit(0), length).alias("place"))))
 
 
 def _candidates(text: Column, words: Column, length: int, anchors: Column, signatures: Column) -> Column:
     """Array of (start, length, ngram) of the text's runs of words that pass both filters."""
 
-    def listed(start: Column) -> Column:
-        place = _signature(words, start, length)
-        return F.getbit(F.get(signatures, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
-
     def runs_round(places: Column) -> Column:
         last = F.size(words) - length
         starts = F.array_distinct(F.flatten(F.transform(places, lambda place: F.when(last >= 0, F.sequence(
             F.greatest(place - (length - 1), F.lit(0)), F.greatest(place - (length - 1), F.lit(0), F.least(place, last)))))))
-        return F.when((F.size(places) > 0) & (last >= 0), F.filter(starts, lambda start: (start <= last) & listed(start)))
+        return F.when((F.size(places) > 0) & (last >= 0), F.filter(starts, lambda start: (start <= last) & _is_set(signatures, _signature(words, start, length))))
 
     def spelled_out(starts: Column) -> Column:
         ngrams = _let(_words(_ascii_lower(text)), lambda exact: F.transform(starts, lambda start: F.struct(
@@ -102,7 +100,7 @@ def _candidates(text: Column, words: Column, length: int, anchors: Column, signa
             F.array_join(F.slice(exact, start + 1, F.lit(length)), " ").alias("ngram"))))
         return F.when(F.size(starts) > 0, ngrams)
 
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(anchors, _anchor(F.get(words, i))))
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: _is_set(anchors, _anchor(F.get(words, i))))
     found = _let(_let(F.when(F.size(words) > 0, places), runs_round), spelled_out)
     return F.coalesce(found, F.array().cast(_CANDIDATES))
 
