@@ -43,6 +43,8 @@ LEVELS = 3
 ORDER_SAMPLE = 10_000
 FREQUENT_FROM = 8
 FREQUENT_AT_MOST = 50_000
+# Up to this many ids of documents to compare go to every executor, more are shuffled with the texts.
+BROADCAST_OWNERS = 500_000
 
 
 def _binary_sets(documents: DataFrame, words: int) -> DataFrame:
@@ -187,7 +189,9 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
         bounded = materialized(_bounded(pairs, keys, percent), "bounded")
         near = bounded.where("possible").select("a", "b")
         owners = keys.join(near.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
-        texts = documents.join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
+        owners = owners.select("doc_id").distinct()
+        few = owners.count() <= BROADCAST_OWNERS
+        texts = documents.join(F.broadcast(owners) if few else owners, "doc_id", "left_semi")
         sets = materialized(_binary_sets(texts, words), "shingle_sets")
         return materialized(_measured(near, sets).union(bounded.where("not possible").drop("possible")), "distances")
 
