@@ -11,6 +11,9 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 # Month labels of the segment panel look like "July 2020".
 MONTH_LABEL_FORMAT = "MMMM yyyy"
+MONTH_LABEL_SHAPE = "^[A-Za-z]+ [0-9]{4}$"
+
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
 
 
 def col(c: str | Column) -> Column:
@@ -18,8 +21,8 @@ def col(c: str | Column) -> Column:
 
 
 def normalized_status(status: str | Column = "order_status") -> Column:
-    """Status trimmed of surrounding spaces and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(col(status)))
+    """Status trimmed of surrounding white space and lower-cased; NULL stays NULL."""
+    return F.lower(F.btrim(col(status), F.lit(WHITE_SPACE)))
 
 
 def status_is(value: str, status: str | Column = "order_status") -> Column:
@@ -49,7 +52,7 @@ def whole_minutes(start: str | Column, end: str | Column) -> Column:
 
 def parse_month_label(label: str | Column) -> Column:
     """First day of the month a 'July 2020' label names; NULL when it does not parse."""
-    return F.try_to_date(col(label), MONTH_LABEL_FORMAT)
+    return F.when(col(label).rlike(MONTH_LABEL_SHAPE), F.try_to_date(col(label), MONTH_LABEL_FORMAT))
 
 
 def year_range(ts: str | Column, year: int, *, after: bool = False) -> Column:

@@ -5,9 +5,9 @@ plan, days on it, tenure, number of changes, past churns, whether it had a trial
 how many of its moves went to a cheaper plan. A customer is *active* at D when its
 latest state is not churn. The label is whether a churn state starts in (D, D + horizon].
 
-Training uses the snapshot ``as_of - horizon`` (whose labels are fully observed);
-scoring uses ``as_of``. By default ``as_of`` is the 99.9th percentile of start dates, so
-a few stray future-dated rows do not move the snapshot past the real activity. The model is a
+Scoring uses ``as_of``, by default the last start date, so every state change counts.
+Training uses evenly spaced snapshots over the whole history up to ``as_of - horizon``, whose
+labels are fully observed; a customer is one example in each of them. The model is a
 Spark ML logistic regression, so training and scoring are distributed; features are
 grouped aggregates per customer (map-side partial aggregation), never a per-customer
 window over raw rows.
@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.operators.transitions import day_number, with_next
+from tavola.operators.transitions import with_next
 
 CHURN_PLAN = 4
 HORIZON_DAYS = 90
@@ -41,22 +41,28 @@ def _rank(plan: Column) -> Column:
     return expr
 
 
-# Quantile of start dates taken as the default snapshot date.
-DEFAULT_SNAPSHOT_QUANTILE = 0.999
+TRAINING_SNAPSHOTS = 12
 
 
 def _as_of_column(history: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     """A one-row frame with the snapshot date ``_as_of``."""
-    if as_of is None:
-        day = F.percentile_approx(day_number("start_date"), DEFAULT_SNAPSHOT_QUANTILE, 10_000)
-        return history.agg(F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).alias("_as_of"))
-    return history.agg(F.lit(str(as_of)).cast("date").alias("_as_of"))
+    last = F.max("start_date") if as_of is None else F.lit(str(as_of)).cast("date")
+    return history.agg(last.alias("_as_of"))
+
+
+def _training_snapshots(history: DataFrame, as_of: dt.date | str | None, horizon_days: int) -> DataFrame:
+    """At most ``TRAINING_SNAPSHOTS`` dates ``_as_of``, the last one ``horizon_days`` before ``as_of``."""
+    span = history.agg(F.min("start_date").alias("first")).crossJoin(_as_of_column(history, as_of))
+    last = F.date_sub("_as_of", horizon_days)
+    back = F.floor(F.greatest(F.datediff(last, "first"), F.lit(0)) * F.col("step") / TRAINING_SNAPSHOTS).cast("int")
+    steps = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_SNAPSHOTS - 1))).alias("step")
+    return span.select("*", steps).select(F.date_sub(last, back).alias("_as_of")).distinct()
 
 
 def features_at(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per customer, features from its distinct history up to the snapshot date ``_as_of``.
+    """Per customer and snapshot date ``_as_of``, features from its distinct history up to then.
 
-    ``snapshot`` is a one-row frame, broadcast to every task.
+    ``snapshot`` has at most ``TRAINING_SNAPSHOTS`` rows and is broadcast to every task.
     """
     moves = with_next(history, "customer_id", ["start_date", "plan_id"],
                       {"_next_plan": "plan_id", "_next_start": "start_date"})
@@ -87,26 +93,26 @@ def active_at(features: DataFrame) -> DataFrame:
 
 
 def labels(history: DataFrame, snapshot: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Customers with a churn state starting in (snapshot, snapshot + horizon]."""
+    """Customers and snapshots with a churn state starting in (snapshot, snapshot + horizon]."""
     window = history.crossJoin(F.broadcast(snapshot)).where(
         (F.col("plan_id") == CHURN_PLAN) & (F.col("start_date") > F.col("_as_of"))
         & (F.col("start_date") <= F.date_add("_as_of", horizon_days)))
-    return window.select("customer_id").distinct().withColumn("label", F.lit(1.0))
+    return window.select("customer_id", "_as_of").distinct().withColumn("label", F.lit(1.0))
 
 
 def training_set(history: DataFrame, as_of: dt.date | str | None = None, horizon_days: int = HORIZON_DAYS
                  ) -> DataFrame:
-    """Active customers at ``as_of - horizon`` with their features and observed label."""
-    snapshot = _as_of_column(history, as_of).select(F.date_sub("_as_of", horizon_days).alias("_as_of"))
+    """Active customers at each training snapshot with their features and observed label."""
+    snapshot = _training_snapshots(history, as_of, horizon_days)
     active = active_at(features_at(history, snapshot))
-    labelled = active.join(labels(history, snapshot, horizon_days), "customer_id", "left")
+    labelled = active.join(labels(history, snapshot, horizon_days), ["customer_id", "_as_of"], "left")
     return labelled.withColumn("label", F.coalesce(F.col("label"), F.lit(0.0)))
 
 
 def _pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=["current_plan"], outputCols=["plan_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["plan_vec", *NUMERIC_FEATURES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[encoder, assembler, model])
 
 
@@ -115,9 +121,10 @@ def fit(train: DataFrame) -> PipelineModel:
 
 
 def held_out_auc(history: DataFrame, as_of: dt.date | str | None = None, seed: int = 7) -> float:
-    """Area under the ROC curve on a 30% hold-out of the training snapshot."""
+    """Area under the ROC curve on about 30% of the customers, kept out of training in every snapshot."""
     data = training_set(history, as_of)
-    train, test = data.randomSplit([0.7, 0.3], seed=seed)
+    kept_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(10)) < 3
+    train, test = data.where(~kept_out), data.where(kept_out)
     scored = fit(train).transform(test)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import month_label, whole_minutes
@@ -229,6 +229,28 @@ def new_vs_returning(delivery: DataFrame) -> DataFrame:
     return out.orderBy("year_month")
 
 
+def runner_utilisation(trips: DataFrame) -> DataFrame:
+    """Minutes each runner is busy per hour of the day; overlapping trips count once.
+
+    Trips are cut at full hours first, so overlaps are resolved among the few trips of one
+    runner in one hour, never over a runner's whole history.
+    """
+    hour = 3_600_000_000
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    spans = trips.where("dropoff_time > pickup_time").select(
+        "runner_id", F.timestamp_diff("MICROSECOND", epoch, "pickup_time").alias("start"),
+        F.timestamp_diff("MICROSECOND", epoch, "dropoff_time").alias("end"))
+    hours = F.sequence(F.col("start") - F.pmod("start", F.lit(hour)), F.col("end") - 1, F.lit(hour))
+    parts = spans.select("*", F.explode(hours).alias("slot")).select(
+        "runner_id", "slot", F.greatest("start", "slot").alias("start"), F.least("end", F.col("slot") + hour).alias("end"))
+    before = Window.partitionBy("runner_id", "slot").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    busy = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.max("end").over(before)))
+    out = parts.withColumn("busy", busy).groupBy(
+        "runner_id", (F.pmod("slot", F.lit(24 * hour)) / hour).cast("int").alias("hour_of_day")).agg(
+        exact_ratio(F.sum("busy"), F.lit(60_000_000)).alias("busy_minutes"))
+    return out.orderBy("runner_id", "hour_of_day")
+
+
 _DELIVERY = {"delivery": "delivery_orders"}
 _DELIVERY_LINES = {"delivery": "delivery_orders", "lines": "order_lines"}
 _DELIVERY_LINES_PRODUCTS = {**_DELIVERY_LINES, "products": "product_master"}
@@ -253,3 +275,4 @@ price_change_ratings_at = on_tables(price_change_ratings, delivery="delivery_ord
                                     price_changes="price_changes")
 cancellation_reasons_at = on_tables(cancellation_reasons, **_DELIVERY)
 new_vs_returning_at = on_tables(new_vs_returning, **_DELIVERY)
+runner_utilisation_at = on_tables(runner_utilisation, trips="courier_trips")

@@ -30,8 +30,17 @@ def purchases(log: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def member_purchases(log: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
-    """Purchases of members, each with the member's join_date."""
-    return purchases(log, products).join(members.select("customer_id", "join_date"), "customer_id", "inner")
+    """Purchases of members with the member's join_date; ``times`` counts identical ones.
+
+    Counting before the join keeps the log of a very busy member from meeting in one task.
+    """
+    counted = log.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("times"))
+    return purchases(counted, products).join(members.select("customer_id", "join_date"), "customer_id", "inner")
+
+
+def each_purchase(counted: DataFrame) -> DataFrame:
+    """One row per purchase again, from rows with ``times``."""
+    return counted.withColumn("_purchase", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("_purchase")
 
 
 def points_expr(rate: int, bonus_product: str, multiplier: int) -> Column:
@@ -73,20 +82,20 @@ def favourite_items(log: DataFrame, products: DataFrame) -> DataFrame:
 def first_items_after_joining(log: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     """Purchases on each member's earliest purchase date on or after joining."""
     rows = first_on_or_after(member_purchases(log, products, members), "customer_id", "order_date", "join_date")
-    return rows.select("customer_id", "product_name", "order_date")
+    return each_purchase(rows).select("customer_id", "product_name", "order_date")
 
 
 def last_items_before_joining(log: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     """Purchases on each member's latest purchase date strictly before joining."""
     rows = last_before(member_purchases(log, products, members), "customer_id", "order_date", "join_date")
-    return rows.select("customer_id", "product_name", "order_date")
+    return each_purchase(rows).select("customer_id", "product_name", "order_date")
 
 
 def spend_before_joining(log: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
     """Purchases and spend of each member strictly before joining; members with none are absent."""
     kept = member_purchases(log, products, members).where(F.col("order_date") < F.col("join_date"))
     return kept.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_items"), as_decimal(F.sum("price")).alias("total_amount"))
+        F.sum("times").alias("total_items"), as_decimal(F.sum(F.col("price") * F.col("times"))).alias("total_amount"))
 
 
 def points(log: DataFrame, products: DataFrame, rate: int = 10, bonus_product: str = "sushi",
@@ -105,7 +114,7 @@ def first_week_points(log: DataFrame, products: DataFrame, members: DataFrame, l
     """
     kept = member_purchases(log, products, members).where(within_days("order_date", "join_date", 0, last_day))
     out = kept.groupBy("customer_id", "product_name").agg(
-        as_decimal(F.sum(points_expr(rate, bonus_product, multiplier))).alias("points"))
+        as_decimal(F.sum(points_expr(rate, bonus_product, multiplier) * F.col("times"))).alias("points"))
     return out.orderBy(F.col("customer_id").asc(), F.col("points").desc(), F.col("product_name").asc())
 
 

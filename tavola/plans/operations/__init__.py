@@ -13,8 +13,8 @@ from tavola.plans.binding import on_tables
 from tavola.plans.delivery import completed_trips, is_late, order_lines_of, trip_minutes
 from tavola.plans.restaurant import completed
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two; errors stay near 1%.
+SKETCH_LOG_SIZE = 14
 # Accuracy of the quantile sketch: rank error is at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -83,14 +83,14 @@ def trip_facts(orders: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct customers with a completed order per month (HyperLogLog++).
+def approx_monthly_active_customers(orders: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Approximate distinct customers with a completed order per month (HyperLogLog sketches).
 
     The sketch merges map-side, so a month's estimate never needs its distinct ids in
-    one place; the error target is ``rsd`` relative standard deviation.
+    one place; a sketch has ``2 ** log_size`` registers.
     """
     out = completed(orders).groupBy(month_label("order_datetime").alias("year_month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).cast("double").alias("approx_customers"))
     return out.orderBy("year_month")
 
 

@@ -46,6 +46,7 @@ ANALYSES = {
     "delivery_price_change_ratings": delivery.price_change_ratings_at,
     "delivery_cancellation_reasons": delivery.cancellation_reasons_at,
     "delivery_new_vs_returning": delivery.new_vs_returning_at,
+    "delivery_runner_utilisation": delivery.runner_utilisation_at,
     "subscription_total_customers": subscription.total_customers_at,
     "subscription_plan_signups": subscription.plan_signups_at,
     "subscription_trial_conversions": subscription.trial_conversions_at,
@@ -57,6 +58,7 @@ ANALYSES = {
     "subscription_avg_days_to_annual": subscription.avg_days_to_annual_at,
     "subscription_days_to_annual_bins": subscription.days_to_annual_bins_at,
     "subscription_avg_days_basic_to_pro": subscription.avg_days_basic_to_pro_at,
+    "subscription_monthly_recurring_revenue": subscription.monthly_recurring_revenue_at,
     "plan_transition_matrix": subscription.transition_matrix_at,
     "retail_total_revenue": retail.total_revenue_at,
     "retail_total_quantity": retail.total_quantity_at,

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import year_range
-from tavola.functions.exact import percent
+from tavola.functions.columns import month_label, year_range
+from tavola.functions.exact import exact_ratio, percent
 from tavola.operators.shares import with_share
 from tavola.operators.transitions import mean_pair_gap, pair_gap_bins, with_next
 from tavola.plans.binding import on_tables
@@ -120,6 +120,24 @@ def transition_matrix(history: DataFrame) -> DataFrame:
     return out.orderBy("from_plan_id", "to_plan_id")
 
 
+def monthly_recurring_revenue(history: DataFrame) -> DataFrame:
+    """Monthly revenue of the plans in force at each month's end; annual plans count a twelfth.
+
+    A plan adds its price in its first month and takes it back in the month the next plan
+    starts, so a running total over months replaces a row per customer and month.
+    """
+    twelfths = F.when(F.col("plan_id") == CHURN, 0).when(F.col("plan_id") == ANNUAL, F.col("price")).otherwise(F.col("price") * 12)
+    moves = with_next_plan(history).withColumn("twelfths", F.coalesce(twelfths, F.lit(0)).cast("decimal(20,2)"))
+    changes = moves.select(F.trunc("start_date", "MM").alias("month"), "twelfths").union(
+        moves.where("next_start_date is not null").select(F.trunc("next_start_date", "MM"), -F.col("twelfths")))
+    months = history.agg(F.trunc(F.min("start_date"), "MM").alias("first"), F.trunc(F.max("start_date"), "MM").alias("last")).where(
+        "first is not null").select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    per_month = months.join(changes.groupBy("month").agg(F.sum("twelfths").alias("change")), "month", "left")
+    total = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("month"))
+    out = per_month.select(month_label("month").alias("year_month"), exact_ratio(total, F.lit(12)).alias("recurring_revenue"))
+    return out.orderBy("year_month")
+
+
 _RAW = {"history": "plan_history"}
 _DISTINCT = {"history": "plan_history_distinct"}
 
@@ -135,3 +153,4 @@ avg_days_to_annual_at = on_tables(avg_days_to_annual, **_DISTINCT)
 days_to_annual_bins_at = on_tables(days_to_annual_bins, **_DISTINCT)
 avg_days_basic_to_pro_at = on_tables(avg_days_basic_to_pro, **_DISTINCT)
 transition_matrix_at = on_tables(transition_matrix, **_DISTINCT)
+monthly_recurring_revenue_at = on_tables(monthly_recurring_revenue, **_DISTINCT)

@@ -45,5 +45,9 @@ def test_churn_scores_every_active_subscriber_once(spark):
     history = Snapshot(spark, data_dir("sf0.01")).get("plan_history_distinct")
     scored = churn.churn_propensity(history)
     rows = scored.collect()
-    assert len(rows) == len({r.customer_id for r in rows}) > 0
+    latest = {}
+    for r in history.collect():
+        latest[r.customer_id] = max(latest.get(r.customer_id, (r.start_date, -1)), (r.start_date, r.plan_id))
+    active = {customer for customer, (_, plan) in latest.items() if plan != churn.CHURN_PLAN}
+    assert sorted(r.customer_id for r in rows) == sorted(active)
     assert all(0.0 <= r.churn_probability <= 1.0 and r.current_plan != churn.CHURN_PLAN for r in rows)

@@ -251,3 +251,28 @@ def test_rank_range_and_always_top_ranked(spark):
               for r in segment.rank_range(metrics).collect()}
     assert ranges == {1: (9, 1, 8)}
     assert segment.always_top_ranked(metrics).collect() == []
+
+
+def test_recurring_revenue_follows_plan_changes_within_a_month(spark):
+    plans = [(1, 1, "8.50", (2021, 3, 5)), (1, 2, "17.00", (2021, 4, 20)), (1, 3, "170.00", (2021, 5, 31)), (2, 4, None, (2021, 3, 1))]
+    history = frame(spark, "plan_history", [{"customer_id": customer, "plan_id": plan, "plan_name": "x", "price": price and D(price),
+                                             "start_date": dt.date(*day)} for customer, plan, price, day in plans])
+    assert [tuple(row) for row in subscription.monthly_recurring_revenue(history).collect()] == [
+        ("2021-03", D("8.50")), ("2021-04", D("17.00")), ("2021-05", D("14.17"))]
+
+
+def test_busy_minutes_split_at_hours_and_overlaps_count_once(spark):
+    times = [((11, 50), (12, 10)), ((12, 5), (12, 20)), ((12, 6), (12, 7)), ((13, 0), (13, 0)), ((14, 0), None)]
+    at = lambda time: time and dt.datetime(2021, 3, 1, *time)
+    trips = frame(spark, "courier_trips", [{"trip_id": k, "runner_id": 1, "order_id": k, "runner_name": "x", "pickup_time": at(start),
+                                            "dropoff_time": at(end)} for k, (start, end) in enumerate(times)])
+    assert [tuple(row) for row in delivery.runner_utilisation(trips).collect()] == [(1, 11, D("10.00")), (1, 12, D("20.00"))]
+
+
+def test_status_white_space_and_month_labels(spark):
+    from tavola.functions.columns import parse_month_label, status_is
+
+    statuses = spark.createDataFrame([("\tCompleted\n",), (" completed",), ("com pleted",), (None,)], "s string")
+    assert [row[0] for row in statuses.select(status_is("completed", "s")).collect()] == [True, True, False, False]
+    labels = spark.createDataFrame([("July 2020",), ("July +12020",), ("July 20",), (None,)], "m string")
+    assert [row[0] for row in labels.select(parse_month_label("m")).collect()] == [dt.date(2020, 7, 1), None, None, None]
