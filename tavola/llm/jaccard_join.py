@@ -8,8 +8,8 @@ bound the distance between two documents. The join runs on regions that recur:
   The first regions therefore gather documents by their rarest shingles: as many of them as
   guarantee that linked documents meet in at least one region.
 * In each region one document is the pivot and every other one is measured against it:
-  first on the region keys, which bound the similarity from above, then, where that bound
-  allows a link, on whole sets. Those within the link distance are linked to it. They need no comparison with each other:
+  first on parity signatures, which bound the similarity from above, then, where that
+  bound allows a link, on whole sets. Those within the link distance are linked to it. They need no comparison with each other:
   the links to the pivot already connect them.
 * Documents outside form the next region, together with the linked ones whose distance to the
   pivot lies within the triangle-inequality window of an outside one. That region is joined
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.components import connected_components
@@ -71,6 +71,16 @@ def _class_of(shingles: np.ndarray) -> int | None:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(size)).view(np.int64)[0]) if size else None
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls into each of two to four places per shingle.
+
+    The places are a power of two, so the halves of a signature combine to one of half as many.
+    """
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    places = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits)
+    return np.packbits((places & 1).astype(bool)).view(np.int64)
+
+
 def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of shingles often seen in ``ORDER_SAMPLE`` documents, ordered by hash."""
 
@@ -89,7 +99,7 @@ def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.
 
 
 def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, class, rare, common): set size, hash of the set, and region keys.
+    """(doc_id, n_shingles, class, signature, rare, common): set size, hash of the set, signature, region keys.
 
     The keys are the rarest shingles, one more than a linked document can lack; ``common``
     holds those among them that are frequent. The class is null for an empty set.
@@ -99,11 +109,12 @@ def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = frequent.value
         for batch in batches:
-            sizes, classes, rare, common = [], [], [], []
+            sizes, classes, signatures, rare, common = [], [], [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 size = len(found)
                 sizes.append(size)
                 classes.append(_class_of(found))
+                signatures.append(_signature(found))
                 keys = size + (-size * percent // 100) + 1 if size else 0
                 at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1) if len(hashes) else None
                 often = hashes[at] == found if len(hashes) else np.zeros(size, bool)
@@ -116,11 +127,11 @@ def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PE
                     common.append(np.zeros(0, np.int64))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
-                "class": pa.array(classes, pa.int64()),
+                "class": pa.array(classes, pa.int64()), "signature": pa.array(signatures, pa.list_(pa.int64())),
                 "rare": pa.array(rare, pa.list_(pa.int64())), "common": pa.array(common, pa.list_(pa.int64()))})
 
     return documents.mapInArrow(
-        run, "doc_id long, n_shingles long, class long, rare array<long>, common array<long>")
+        run, "doc_id long, n_shingles long, class long, signature array<long>, rare array<long>, common array<long>")
 
 
 def _with_pivots(rows: DataFrame) -> DataFrame:
@@ -132,15 +143,23 @@ def _with_pivots(rows: DataFrame) -> DataFrame:
     return rows.join(pivots.where("pivot < last").drop("last"), "key")
 
 
-def _bounded(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """(a, b, shared, total, possible): the most that each pair can share, judged by region keys.
+def _bounded(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """(a, b, shared, total, possible): the most that each pair can share, judged by signatures.
 
-    Beyond the common keys two sets can share no more than what one of them has besides its keys.
+    Every shingle that only one of two sets has flips one bit between their signatures. Those
+    that differ in length even after the longer one is halved tell nothing (null) beyond the sizes.
     """
-    sides = [keys.select(F.col("class").alias(side), F.col("size").alias(f"{side}_size"), F.col("keys").alias(f"{side}_keys"))
+    sides = [owners.select(F.col("class").alias(side), F.col("size").alias(f"{side}_size"), F.col("signature").alias(f"{side}_bits"))
              for side in "ab"]
-    most = F.size(F.array_intersect("a_keys", "b_keys")) + F.greatest(
-        F.col("a_size") - F.size("a_keys"), F.col("b_size") - F.size("b_keys"))
+
+    def fitted(bits: str, other: str) -> Column:
+        half = F.floor(F.size(bits) / 2).cast("int")
+        return F.when(F.size(bits) > F.size(other), F.zip_with(
+            F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+    flipped = F.aggregate(F.zip_with(fitted("a_bits", "b_bits"), fitted("b_bits", "a_bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                          F.lit(0), lambda n, bits: n + bits)
+    most = F.floor((F.col("a_size") + F.col("b_size") - flipped) / 2)
     return (pairs.join(sides[0], "a").join(sides[1], "b")
             .select("a", "b", F.least(most, "a_size", "b_size").alias("shared"), (F.col("a_size") + F.col("b_size")).alias("sizes"))
             .select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
@@ -175,23 +194,23 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
     regions = materialized(
         rare.withColumn("pivot", first).withColumn("last", last).where("pivot < last").drop("last")
         .union(_with_pivots(common)), "regions")
-    keys = materialized(
+    owners = materialized(
         classes.join(regions.select("class").distinct(), "class", "left_semi")
-        .select("class", "doc_id", F.struct(F.col("n_shingles").alias("size"), F.concat("rare", "common").alias("keys")).alias("own"))
+        .select("class", "doc_id", F.struct(F.col("n_shingles").alias("size"), "signature").alias("own"))
         .groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
-        .select("class", "doc_id", "own.*"), "region_keys")
+        .select("class", "doc_id", "own.*"), "signatures")
 
     linked = F.col("shared") * 100 >= F.col("total") * percent
     reach = 1 - percent / 100 + 1e-9
 
     def distances(pairs: DataFrame) -> DataFrame:
         """(a, b, shared, total) of each pair; for those that can't link, the most they can share."""
-        bounded = materialized(_bounded(pairs, keys, percent), "bounded")
+        bounded = materialized(_bounded(pairs, owners, percent), "bounded")
         near = bounded.where("possible").select("a", "b")
-        owners = keys.join(near.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
-        owners = owners.select("doc_id").distinct()
-        few = owners.count() <= BROADCAST_OWNERS
-        texts = documents.join(F.broadcast(owners) if few else owners, "doc_id", "left_semi")
+        needed = owners.join(near.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
+        needed = needed.select("doc_id").distinct()
+        few = needed.count() <= BROADCAST_OWNERS
+        texts = documents.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi")
         sets = materialized(_binary_sets(texts, words), "shingle_sets")
         return materialized(_measured(near, sets).union(bounded.where("not possible").drop("possible")), "distances")
 
@@ -208,8 +227,11 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
         regions = materialized(_with_pivots(rest), "regions")
         if regions.isEmpty():
             return functools.reduce(DataFrame.union, found)
-    left, right = regions.select("key", F.col("class").alias("a")), regions.select("key", F.col("class").alias("b"))
-    found.append(distances(left.join(right, "key").where("a < b").select("a", "b").distinct()).where(linked).select("a", "b"))
+    sized = regions.join(owners.select("class", "size"), "class")
+    left, right = [sized.select("key", F.col("class").alias(side), F.col("size").alias(f"{side}_size")) for side in "ab"]
+    alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    found.append(distances(left.join(right, "key").where(F.expr("a < b") & alike).select("a", "b").distinct())
+                 .where(linked).select("a", "b"))
     return functools.reduce(DataFrame.union, found)
 
 
