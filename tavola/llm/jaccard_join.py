@@ -13,7 +13,8 @@ bound the distance between two documents. The join runs on regions that recur:
   the links to the pivot already connect them.
 * Documents outside form the next region, together with the linked ones whose distance to the
   pivot lies within the triangle-inequality window of an outside one. That region is joined
-  the same way; what is left after ``LEVELS`` is compared pair by pair.
+  the same way; what is left after ``LEVELS`` is compared pair by pair, except
+  pairs that the links found so far connect already.
 
 Exact copies share one class from the start. Shingles that a bounded sample of documents
 shows to be frequent sort last, which keeps regions small; the order does not affect results.
@@ -227,10 +228,15 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
         regions = materialized(_with_pivots(rest), "regions")
         if regions.isEmpty():
             return functools.reduce(DataFrame.union, found)
-    sized = regions.join(owners.select("class", "size"), "class")
-    left, right = [sized.select("key", F.col("class").alias(side), F.col("size").alias(f"{side}_size")) for side in "ab"]
+    connected = connected_components(functools.reduce(DataFrame.union, found)).withColumnRenamed("node", "class")
+    placed = (regions.select("key", "class").join(owners.select("class", "size"), "class").join(connected, "class", "left")
+              .withColumn("component", F.coalesce("component", "class")))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    placed = materialized(placed.join(mixed, "key", "left_semi"), "regions")
+    left, right = [placed.select("key", *[F.col(name).alias(f"{side}_{name}") for name in ("class", "size", "component")]) for side in "ab"]
     alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    found.append(distances(left.join(right, "key").where(F.expr("a < b") & alike).select("a", "b").distinct())
+    pairs = left.join(right, "key").where(F.expr("a_class < b_class and a_component <> b_component") & alike)
+    found.append(distances(pairs.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct())
                  .where(linked).select("a", "b"))
     return functools.reduce(DataFrame.union, found)
 
