@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tavola.sources.schemas import SCHEMAS
 from tavola.sources.storage import stream_source_path
@@ -33,6 +34,17 @@ def read_new_files(spark: SparkSession, source: str, table: str, max_files_per_b
     return reader.parquet(stream_source_path(source))
 
 
+def read_all_files(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """All rows of ``table`` that have arrived under ``source``, found as ``read_new_files`` finds them."""
+    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(source)
+
+
+def also_on_arrival(stream: DataFrame, other: DataFrame) -> DataFrame:
+    """``stream`` with a micro-batch also when only ``other`` has new files; it adds no rows."""
+    nothing = other.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema]).where(F.lit(False))
+    return stream.union(nothing)
+
+
 def run_batches(stream: DataFrame, checkpoint: str, handler: BatchHandler, name: str | None = None) -> None:
     """Run ``handler`` on every micro-batch of ``stream`` until the available input is done."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.columns import parse_month_label
-from tavola.jobs.incremental import batch_folder, read_new_files, run_batches
+from tavola.jobs.incremental import also_on_arrival, batch_folder, read_all_files, read_new_files, run_batches
 from tavola.plans.operations import trip_facts
 from tavola.plans.subscription import with_next_plan
 from tavola.sources import storage
@@ -23,6 +23,7 @@ from tavola.sources.schemas import FOOD_ORDERS, ORDER_LINES, PLAN_HISTORY, PLAN_
 from tavola.sources.tables import current_orders
 
 QUARANTINE_REASON = "reason"
+UNKNOWN_ORDER = "unknown order"
 
 
 def read_committed_batches(spark: SparkSession, table: str, schema, below: int | None = None) -> DataFrame:
@@ -43,27 +44,30 @@ def read_committed_batches(spark: SparkSession, table: str, schema, below: int |
 class CurrentOrdersJob:
     """Upsert the order change feed into a current-orders table (latest updated_at wins).
 
-    Batch ``n`` merges its versions into version ``n - 1`` of the table and writes version
-    ``n``. Latest-wins is idempotent and order-independent, so an older version that
+    The table is split into ``buckets`` by order_id. Batch ``n`` merges its versions into the
+    buckets they belong to and writes version ``n`` of those alone, so a batch costs what it
+    touches. Latest-wins is idempotent and order-independent, so an older version that
     arrives after a newer one changes nothing, and a replayed batch rewrites the same rows.
     """
 
     source: str
     table: str
     checkpoint: str
+    buckets: int = 32
 
-    def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
-        base = storage.read_latest(spark, self.table, FOOD_ORDERS, below=batch_id)
-        return current_orders(base.unionByName(batch))
+    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Write the touched buckets; return their rows before and after the batch."""
+        spark = batch.sparkSession
+        touched = {row[0] for row in batch.select(storage.bucket_of("order_id", self.buckets)).distinct().collect()}
+        before = storage.read_buckets(spark, self.table, FOOD_ORDERS, below=batch_id, only=touched)
+        storage.write_buckets(current_orders(before.unionByName(batch)), self.table, batch_id, "order_id", self.buckets)
+        return before, storage.read_buckets(spark, self.table, FOOD_ORDERS, below=batch_id + 1, only=touched)
 
     def run(self, spark: SparkSession) -> None:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            storage.write_version(self.merge(batch.sparkSession, batch, batch_id), self.table, batch_id)
-
-        run_batches(read_new_files(spark, self.source, "food_orders"), self.checkpoint, handle)
+        run_batches(read_new_files(spark, self.source, "food_orders"), self.checkpoint, self.merge)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return storage.read_latest(spark, self.table, FOOD_ORDERS)
+        return storage.read_buckets(spark, self.table, FOOD_ORDERS)
 
 
 def classify_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def classify_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     product_ids = products.select(F.col("product_id").alias("menu_item_id")).distinct().withColumn(
         "_known_item", F.lit(True))
     tagged = lines.join(order_ids, "order_id", "left").join(product_ids, "menu_item_id", "left")
-    reason = (F.when(F.col("_known_order").isNull(), F.lit("unknown order"))
+    reason = (F.when(F.col("_known_order").isNull(), F.lit(UNKNOWN_ORDER))
               .when(F.col("_known_item").isNull(), F.lit("unknown item"))
               .when(F.col("quantity").isNull() | (F.col("quantity") < 0), F.lit("bad quantity")))
     return tagged.withColumn(QUARANTINE_REASON, reason).select(*ORDER_LINES.fieldNames(), QUARANTINE_REASON)
@@ -84,7 +88,12 @@ def classify_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 @dataclass
 class ValidatedLinesJob:
-    """Split newly arrived order lines into a valid table and a quarantine with a reason."""
+    """Split newly arrived order lines into a valid table and a quarantine with a reason.
+
+    Lines of unknown orders wait in a versioned table beside the quarantine. Every batch
+    checks them again, and new order files alone start a batch too, so a line that lands
+    before its order becomes valid once the order is there.
+    """
 
     source: str
     orders_source: str
@@ -93,28 +102,38 @@ class ValidatedLinesJob:
     quarantine_table: str
     checkpoint: str
 
+    @property
+    def waiting_table(self) -> str:
+        return f"{self.quarantine_table.rstrip('/')}_waiting"
+
     def run(self, spark: SparkSession) -> None:
         def handle(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
-            orders = session.read.schema(SCHEMAS["food_orders"]).parquet(self.orders_source)
+            waiting = storage.read_latest(session, self.waiting_table, ORDER_LINES, below=batch_id)
+            orders = read_all_files(session, self.orders_source, "food_orders")
             products = session.read.schema(SCHEMAS["product_master"]).parquet(self.products_source)
-            tagged = classify_lines(batch, orders, products).persist()
+            tagged = classify_lines(batch.unionByName(waiting), orders, products).persist()
             try:
                 tagged.where(F.col(QUARANTINE_REASON).isNull()).drop(QUARANTINE_REASON).write.mode(
                     "overwrite").parquet(batch_folder(self.valid_table, batch_id))
-                tagged.where(F.col(QUARANTINE_REASON).isNotNull()).write.mode("overwrite").parquet(
+                tagged.where(F.col(QUARANTINE_REASON) != UNKNOWN_ORDER).write.mode("overwrite").parquet(
                     batch_folder(self.quarantine_table, batch_id))
+                storage.write_version(tagged.where(F.col(QUARANTINE_REASON) == UNKNOWN_ORDER).drop(QUARANTINE_REASON),
+                                      self.waiting_table, batch_id)
             finally:
                 tagged.unpersist()
 
-        run_batches(read_new_files(spark, self.source, "order_lines"), self.checkpoint, handle)
+        lines = read_new_files(spark, self.source, "order_lines")
+        run_batches(also_on_arrival(lines, read_new_files(spark, self.orders_source, "food_orders")), self.checkpoint, handle)
 
     def read_valid(self, spark: SparkSession) -> DataFrame:
         return read_committed_batches(spark, self.valid_table, ORDER_LINES)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*ORDER_LINES.fields, T.StructField(QUARANTINE_REASON, T.StringType())])
-        return read_committed_batches(spark, self.quarantine_table, schema)
+        waiting = storage.read_latest(spark, self.waiting_table, ORDER_LINES)
+        return read_committed_batches(spark, self.quarantine_table, schema).unionByName(
+            waiting.withColumn(QUARANTINE_REASON, F.lit(UNKNOWN_ORDER)))
 
 
 def plan_code_check() -> Column:

@@ -9,7 +9,10 @@ restart after a stop is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
@@ -66,6 +69,32 @@ def read_latest(spark: SparkSession, table: str, schema: StructType, below: int
     return spark.read.schema(schema).parquet(version_path(table, version))
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket, from 0, that rows with this key belong to."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, table: str, version: int, key: str, buckets: int) -> None:
+    """Write ``df`` as ``version`` of the buckets its rows fall into; other buckets stay as they are.
+
+    A table keeps the number of buckets it was first written with.
+    """
+    (df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, version)))
+
+
+def read_buckets(spark: SparkSession, table: str, schema: StructType, below: int | None = None,
+                 only: Collection[int] | None = None) -> DataFrame:
+    """The newest committed version (before ``below``) of every bucket, or of those in ``only``."""
+    newest: dict[str, str] = {}
+    for version in committed_versions(spark, table):
+        if below is None or version < below:
+            path = version_path(table, version)
+            newest |= {name: f"{path}/{name}" for name in list_children(spark, path) if name.startswith("bucket=")}
+    paths = [path for name, path in newest.items() if only is None or int(name.removeprefix("bucket=")) in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def stream_source_path(path: str) -> str:
     """A path the file stream source accepts for a table stored as one Parquet file.
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tavola.functions.columns import month_label, normalized_status, whole_minutes
-from tavola.jobs.incremental import read_new_files
+from tavola.functions.columns import month_label, status_is, whole_minutes
+from tavola.jobs.incremental import also_on_arrival, batch_folder, read_all_files, read_new_files
+from tavola.jobs.tables import CurrentOrdersJob, read_committed_batches
+from tavola.operators.latest import latest_per_key
 from tavola.sources import storage
-from tavola.sources.schemas import FOOD_ORDERS
-from tavola.sources.tables import current_orders
+from tavola.sources.schemas import COURIER_TRIPS
 
 # Running monthly totals; amounts_count counts completed orders with an amount, so a month
 # whose amounts are all NULL reads NULL, as a plain sum would.
@@ -34,6 +35,8 @@ HOURLY_RESULT = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
+ALERTS = "trip_id long, order_id long, runner_id long, minutes_late long"
+
 
 def _start(writer, checkpoint: str, trigger: dict | None):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -41,84 +44,32 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.start()
 
 
-def order_versions(feed: DataFrame) -> DataFrame:
-    """Each order version reduced to what monthly totals need, stamped with its micro-batch time.
+def merge_months(previous: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Monthly totals once orders changed from ``before`` to ``after``; months left empty drop out.
 
-    In a micro-batch ``current_timestamp()`` is the batch time, recorded in the offset log,
-    so a batch replayed after a stop carries the same stamp.
-    """
-    return feed.select(
-        "order_id",
-        F.struct(
-            F.col("updated_at").alias("updated_at"),
-            F.current_timestamp().alias("seen_at"),
-            month_label("order_datetime").alias("year_month"),
-            F.col("total_amount").alias("amount"),
-            F.coalesce(normalized_status("order_status") == "completed", F.lit(False)).alias("completed"),
-        ).alias("version"),
-    )
-
-
-def _contribution(version: Column, sign: int) -> Column:
-    """One month delta row for a version: its amount, one order and one amount (if present)."""
-    return F.struct(
-        version["year_month"].alias("year_month"),
-        (version["amount"] * F.lit(sign)).alias("revenue_delta"),
-        F.lit(sign).cast("long").alias("orders_delta"),
-        F.when(version["amount"].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("amounts_delta"),
-    )
-
-
-def month_deltas(changed: DataFrame) -> DataFrame:
-    """Month deltas of the orders a micro-batch changed.
-
-    ``changed`` holds, per order, every version seen so far. The versions stamped with this
-    batch's time are new; the latest earlier version was the current one before the
-    batch. When the latest version overall is newer than that, the order retracts the old
-    contribution (if it was completed) and adds the new one (if completed).
+    Every completed order is taken out as it was and added as it is; unchanged ones cancel out.
     """
-    batch_time = F.array_max(F.transform("versions", lambda v: v["seen_at"]))
-    before = F.array_max(F.filter("versions", lambda v: v["seen_at"] < batch_time))
-    # Struct order compares updated_at first; equal updated_at means identical copies.
-    after = F.array_max("versions")
-    moved = before.isNull() | (after["updated_at"] > before["updated_at"])
-    rows = changed.select(before.alias("before"), after.alias("after")).where(moved)
-    retract = rows.where(F.col("before").isNotNull() & F.col("before.completed")).select(
-        _contribution(F.col("before"), -1).alias("d"))
-    add = rows.where(F.col("after.completed")).select(_contribution(F.col("after"), 1).alias("d"))
-    return retract.unionByName(add).select("d.*")
-
-
-def merge_month_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add one batch's month deltas to the previous monthly totals; months left empty drop out."""
-    batch = deltas.groupBy("year_month").agg(F.sum("revenue_delta").alias("_rev"), F.sum("orders_delta").alias("_n"),
-                                             F.sum("amounts_delta").alias("_a"))
-    merged = previous.join(batch, "year_month", "full_outer")
-
-    def plus(total: str, delta: str):
-        return F.coalesce(F.col(total), F.lit(0)) + F.coalesce(F.col(delta), F.lit(0))
-
-    out = merged.select(
-        "year_month",
-        plus("monthly_revenue", "_rev").cast(T.DecimalType(38, 2)).alias("monthly_revenue"),
-        plus("orders_count", "_n").cast("long").alias("orders_count"),
-        plus("amounts_count", "_a").cast("long").alias("amounts_count"),
-    )
-    return out.where(F.col("orders_count") > 0)
+    def part(orders: DataFrame, sign: int) -> DataFrame:
+        amount = F.col("total_amount")
+        return orders.where(status_is("completed")).select(
+            month_label("order_datetime").alias("year_month"), (amount * F.lit(sign)).alias("monthly_revenue"),
+            F.lit(sign).alias("orders_count"), F.when(amount.isNotNull(), sign).otherwise(0).alias("amounts_count"))
+
+    rows = previous.unionByName(part(before, -1)).unionByName(part(after, 1))
+    totals = [F.coalesce(F.sum(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in MONTHLY_STATE[1:]]
+    return rows.groupBy("year_month").agg(*totals).where("orders_count > 0")
 
 
 @dataclass
 class MonthlyOrderRevenueStream:
     """Completed revenue and orders per month, maintained from the order change feed.
 
-    A streaming aggregation keyed by order_id keeps every version seen of each order in
-    Spark's state store (JVM; RocksDB-backed where configured) and, in update mode, emits
-    only the orders a micro-batch touched. ``month_deltas`` turns those into retractions
-    of the previous current version and additions of the new one, so a late version moves
-    its order between states and months and an older version changes nothing. The deltas
-    are added to a small versioned result table (one row per month): batch n reads result
-    version n - 1 and writes version n, so a batch replayed after a stop rewrites the same
-    version and nothing counts twice. Work per batch grows with the batch, not with history.
+    The current row of each order is kept in a bucketed table. Each micro-batch merges into
+    the buckets it touches, and the difference between their rows before and after moves the
+    totals, so a late version moves its order between states and months and an older
+    version changes nothing. Totals are a small versioned table (one row per month): batch n
+    reads what earlier batches wrote and writes version n, so a batch replayed after a stop
+    rewrites the same version and nothing counts twice. No clock is involved.
     """
 
     source: str
@@ -127,15 +78,14 @@ class MonthlyOrderRevenueStream:
     trigger: dict | None = field(default=None)
 
     def run(self, spark: SparkSession) -> None:
-        versions = order_versions(read_new_files(spark, self.source, "food_orders"))
-        per_order = versions.groupBy("order_id").agg(F.collect_list("version").alias("versions"))
+        orders = CurrentOrdersJob(self.source, f"{self.table.rstrip('/')}/orders", self.checkpoint)
 
-        def handle(changed: DataFrame, batch_id: int) -> None:
-            session = changed.sparkSession
-            previous = storage.read_latest(session, self.table, MONTHLY_STATE, below=batch_id)
-            storage.write_version(merge_month_deltas(previous, month_deltas(changed)), self.table, batch_id)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            before, after = orders.merge(batch, batch_id)
+            previous = storage.read_latest(batch.sparkSession, self.table, MONTHLY_STATE, below=batch_id)
+            storage.write_version(merge_months(previous, before, after), self.table, batch_id)
 
-        writer = per_order.writeStream.outputMode("update").foreachBatch(handle)
+        writer = read_new_files(spark, self.source, "food_orders").writeStream.foreachBatch(handle)
         _start(writer, self.checkpoint, self.trigger).awaitTermination()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -185,22 +135,21 @@ class ShopHourlyRevenueStream:
         return storage.read_latest(spark, self.table, HOURLY_RESULT).orderBy("window_start")
 
 
-def late_trips(trips: DataFrame, orders: DataFrame) -> DataFrame:
-    """Trips dropped off strictly after their order's promised time, with minutes late."""
-    promised = orders.select("order_id", "promised_delivery_datetime")
-    joined = trips.join(promised, "order_id", "inner")
-    late = joined.where(F.col("dropoff_time") > F.col("promised_delivery_datetime"))
-    return late.select("trip_id", "order_id", "runner_id",
-                       whole_minutes("promised_delivery_datetime", "dropoff_time").alias("minutes_late"))
+def with_promise(trips: DataFrame, orders: DataFrame) -> DataFrame:
+    """Trips with the promised time of their current order version, NULL without one."""
+    versions = orders.select("order_id", "promised_delivery_datetime", "updated_at").join(
+        trips.select("order_id").distinct(), "order_id", "left_semi")
+    return trips.join(latest_per_key(versions, "order_id", "updated_at").drop("updated_at"), "order_id", "left")
 
 
 @dataclass
 class LateDeliveryAlertStream:
     """Emit each courier trip that drops off after its order's promised time, once.
 
-    Trips are a stream joined to the current orders (a stream-static join; the order side
-    is read when the query starts). The Parquet file sink and the checkpoint make the
-    output exactly-once across restarts.
+    A trip is judged by the order versions present when it is processed. One whose promised
+    time is not known yet waits in a versioned table and is tried again in every batch; new
+    order files alone start a batch too. Alerts and waiting trips are written per batch and
+    rewritten alike by a replay, so the output is exactly-once across restarts.
     """
 
     trips_source: str
@@ -210,10 +159,27 @@ class LateDeliveryAlertStream:
     trigger: dict | None = field(default=None)
 
     def run(self, spark: SparkSession) -> None:
-        orders = current_orders(spark.read.schema(FOOD_ORDERS).parquet(self.orders_source))
-        alerts = late_trips(read_new_files(spark, self.trips_source, "courier_trips"), orders)
-        writer = alerts.writeStream.format("parquet").option("path", self.table).outputMode("append")
-        _start(writer, self.checkpoint, self.trigger).awaitTermination()
+        waiting_table = f"{self.table.rstrip('/')}_waiting"
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            session = batch.sparkSession
+            waiting = storage.read_latest(session, waiting_table, COURIER_TRIPS, below=batch_id)
+            orders = read_all_files(session, self.orders_source, "food_orders")
+            trips = batch.unionByName(waiting).where(F.col("dropoff_time").isNotNull())
+            judged = with_promise(trips, orders).persist()
+            try:
+                late = judged.where(F.col("dropoff_time") > F.col("promised_delivery_datetime"))
+                late.select("trip_id", "order_id", "runner_id",
+                            whole_minutes("promised_delivery_datetime", "dropoff_time").alias("minutes_late")
+                            ).write.mode("overwrite").parquet(batch_folder(self.table, batch_id))
+                storage.write_version(judged.where(F.col("promised_delivery_datetime").isNull()).select(
+                    COURIER_TRIPS.fieldNames()), waiting_table, batch_id)
+            finally:
+                judged.unpersist()
+
+        trips = read_new_files(spark, self.trips_source, "courier_trips")
+        arrivals = also_on_arrival(trips, read_new_files(spark, self.orders_source, "food_orders"))
+        _start(arrivals.writeStream.foreachBatch(handle), self.checkpoint, self.trigger).awaitTermination()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table)
+        return read_committed_batches(spark, self.table, ALERTS)

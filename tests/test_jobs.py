@@ -62,6 +62,40 @@ def test_validated_lines_quarantine_with_first_failed_reason(spark, scratch):
     assert reasons == {2: "unknown order", 3: "unknown item", 4: "bad quantity"}
 
 
+def test_lines_become_valid_when_their_order_arrives_later(spark, scratch):
+    src, landing = os.path.join(scratch, "src"), os.path.join(scratch, "orders")
+    write_table(spark, landing, "food_orders", [version(1, "completed", 0)], "part-1")
+    products = write_table(spark, src, "product_master", [
+        {"product_id": 9, "product_name": "p", "category_name": "c", "kind": "menu", "list_price": D("1.00")}])
+    lines = write_table(spark, src, "order_lines", [
+        {"line_id": i, "order_id": i, "menu_item_id": 9, "quantity": 1, "item_price": D("1.00")} for i in (1, 2, 3)])
+    job = jobs.ValidatedLinesJob(lines, landing, products, os.path.join(scratch, "valid"),
+                                 os.path.join(scratch, "quarantine"), os.path.join(scratch, "ckpt"))
+    job.run(spark)
+    assert [r.line_id for r in job.read_valid(spark).collect()] == [1]
+    write_table(spark, landing, "food_orders", [version(2, "pending", 0)], "part-2")
+    job.run(spark)
+    job.run(spark)
+    assert sorted(r.line_id for r in job.read_valid(spark).collect()) == [1, 2]
+    assert [(r.line_id, r.reason) for r in job.read_quarantine(spark).collect()] == [(3, "unknown order")]
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "table")
+    write_table(spark, landing, "food_orders", [version(i, "pending", 0) for i in range(200)], "part-1")
+    job = jobs.CurrentOrdersJob(landing, table, os.path.join(scratch, "ckpt"), buckets=8)
+    job.run(spark)
+    write_table(spark, landing, "food_orders", [version(7, "completed", 1)], "part-2")
+    job.run(spark)
+    written = [sum(name.startswith("bucket=") for name in os.listdir(os.path.join(table, v))) for v in sorted(os.listdir(table))]
+    assert written == [8, 1]
+    assert job.read(spark).count() == 200
+    # The same batch once more, as after a stop before its commit, changes nothing.
+    job.merge(spark.read.parquet(os.path.join(landing, "part-2")), 1)
+    assert job.read(spark).where("order_status = 'completed'").count() == 1
+    assert job.read(spark).count() == 200
+
+
 def test_clean_history_drops_repeats_across_files_and_quarantines_codes(spark, scratch):
     landing = os.path.join(scratch, "plans")
     d = dt.date(2020, 1, 1)

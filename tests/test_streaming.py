@@ -78,3 +78,23 @@ def test_late_alerts_emit_each_trip_once(spark, scratch):
     stream.run(spark)
     stream.run(spark)
     assert [(r.trip_id, r.minutes_late) for r in stream.read(spark).collect()] == [(1, 12)]
+
+
+def test_late_alert_follows_when_the_order_arrives_after_the_trip(spark, scratch):
+    landing, trips = os.path.join(scratch, "orders"), os.path.join(scratch, "trips")
+    promise = dt.datetime(2021, 1, 1, 12)
+
+    def order(order_id):
+        return {"order_id": order_id, "order_datetime": promise, "promised_delivery_datetime": promise, "updated_at": promise}
+
+    write_table(spark, landing, "food_orders", [order(1)], "part-1")
+    write_table(spark, trips, "courier_trips", [
+        {"trip_id": i, "runner_id": 4, "runner_name": "r", "order_id": i, "pickup_time": promise,
+         "dropoff_time": promise + dt.timedelta(minutes=i)} for i in (1, 2, 3)], "part-1")
+    stream = LateDeliveryAlertStream(trips, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    stream.run(spark)
+    assert [r.trip_id for r in stream.read(spark).collect()] == [1]
+    write_table(spark, landing, "food_orders", [order(2)], "part-2")
+    stream.run(spark)
+    stream.run(spark)
+    assert sorted((r.trip_id, r.minutes_late) for r in stream.read(spark).collect()) == [(1, 1), (2, 2)]
