@@ -119,13 +119,13 @@ def weekday_orders(orders: DataFrame) -> DataFrame:
 def lost_customers(orders: DataFrame, year_a: int = 2020, year_b: int = 2021) -> DataFrame:
     """Customers with a completed order in ``year_a`` and none in ``year_b``.
 
-    An anti join on customer_id; a NULL customer in ``year_a`` never matches and so counts
-    as one lost customer. Year tests are date ranges, which reach the Parquet scan.
+    Orders without a customer can't be matched between years, so those of ``year_a`` count as
+    one lost customer.
     """
-    done = completed(orders)
-    in_a = done.where(year_range("order_datetime", year_a)).select("customer_id").distinct()
-    in_b = done.where(year_range("order_datetime", year_b)).select("customer_id").distinct()
-    lost = in_a.join(in_b, "customer_id", "left_anti")
+    in_a, in_b = year_range("order_datetime", year_a), year_range("order_datetime", year_b)
+    years = completed(orders).where(in_a | in_b).groupBy("customer_id").agg(
+        F.bool_or(in_a).alias("in_a"), F.bool_or(in_b).alias("in_b"))
+    lost = years.where(F.col("in_a") & (F.col("customer_id").isNull() | ~F.col("in_b")))
     return lost.agg(F.count(F.lit(1)).alias("customers_lost"))
 
 
@@ -137,10 +137,8 @@ def avg_items_per_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Each payment type's share of completed orders, largest first (NULL is one type)."""
-    done = completed(orders)
-    counts = done.groupBy("payment_type").agg(F.count(F.lit(1)).alias("orders_count"))
-    total = done.agg(F.count(F.lit(1)))
-    out = with_share(counts, "orders_count", total, "pct_of_orders")
+    counts = completed(orders).groupBy("payment_type").agg(F.count(F.lit(1)).alias("orders_count"))
+    out = with_share(counts, "orders_count", counts.agg(F.sum("orders_count")), "pct_of_orders")
     return out.orderBy(F.col("orders_count").desc(), F.col("payment_type").asc_nulls_first())
 
 

@@ -35,7 +35,3 @@ def normalize(value):
 def canonical(rows) -> list[tuple]:
     out = [tuple(normalize(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(type(v)), str(v)) for v in r))
-
-
-def same_rows(spark_rows, duck_rows) -> bool:
-    return canonical(spark_rows) == canonical(duck_rows)

@@ -76,6 +76,14 @@ def test_only_needed_columns_are_read(spark, snap):
         in orders
 
 
+@pytest.mark.parametrize("name", ["restaurant_lost_customers", "restaurant_payment_mix"])
+def test_the_order_feed_is_scanned_once(spark, snap, name):
+    result = ANALYSES[name](spark, "", snapshot=snap)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1, plan
+
+
 def test_year_filters_reach_the_scan(spark, snap):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = subscription.annual_customers(snap.get("plan_history"))._jdf.queryExecution().executedPlan().toString()

@@ -5,12 +5,13 @@ Checked on sf0.01 and on the small copy with nulls, repeated rows and repeated k
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tavola.plans.report import ANALYSES
-from tests.compare import canonical, duckdb_rows
+from tests.compare import canonical, duckdb_rows, normalize
 from tests.conftest import data_dir
 
 SQL_FILES = {p.stem: p for p in sorted((Path(__file__).resolve().parents[1] / "tavola" / "plans").glob("*/*.sql"))}
@@ -24,7 +25,10 @@ def test_matches_reference_sql(spark, name, folder):
     where = data_dir(folder)
     frame = ANALYSES[name](spark, where, **PARAMS.get(name, {}))
     got = frame.collect()
-    columns, expected = duckdb_rows(where, SQL_FILES[name].read_text())
+    sql = SQL_FILES[name].read_text()
+    columns, expected = duckdb_rows(where, sql)
     assert frame.columns == columns
     assert len(got) == len(expected)
     assert canonical(got) == canonical(expected)
+    if re.search("^order by", sql, re.IGNORECASE | re.MULTILINE):
+        assert [[normalize(v) for v in row] for row in got] == [[normalize(v) for v in row] for row in expected]
