@@ -6,7 +6,8 @@ remaining tokens open, so lines that differ in one part only share a template. A
 in the document with the smallest doc_id that has its template and is dropped from all others.
 
 Counting templates combines before the shuffle, so a line in a third of all documents is one
-row per task. Lines under ``MIN_TOKENS`` tokens say too little and always stay.
+row per task. Lines under ``MIN_TOKENS`` tokens are too short to leave a part open: they recur
+only with the same tokens, digits included. Blank lines separate paragraphs and always stay.
 
 Defined results: a null text stays null and has no lines; a document may end up with an empty
 text; repeated rows of one doc_id count as one document. Other columns are kept by
@@ -36,12 +37,16 @@ def _templates(tokens: Column, size: Column) -> list[Column]:
 
 
 def line_templates(documents: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
-    """(doc_id, line, templates) of every line long enough; ``line`` counts from 0."""
+    """(doc_id, line, templates) of every line that is not blank; ``line`` counts from 0.
+
+    Lines under ``min_tokens`` tokens have one template, their exact tokens.
+    """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     fixed = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace("content", r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(F.col("content"))
-    tokens = lines.select("doc_id", "line", F.array_remove(F.split(fixed, " "), "").alias("tokens"))
-    return (tokens.withColumn("size", F.size("tokens")).where(F.col("size") >= min_tokens)
-            .select("doc_id", "line", F.array(*_templates(F.col("tokens"), F.col("size"))).alias("templates")))
+    tokens = lines.where(F.col("content").rlike(r"\S")).select("doc_id", "line", "content", F.array_remove(F.split(fixed, " "), "").alias("tokens"))
+    exact = F.array(F.xxhash64(F.array_remove(F.split("content", " "), "")))
+    templates = F.when(F.col("size") < min_tokens, exact).otherwise(F.array(*_templates(F.col("tokens"), F.col("size"))))
+    return tokens.withColumn("size", F.size("tokens")).select("doc_id", "line", templates.alias("templates"))
 
 
 def recurring_lines(documents: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:

@@ -111,7 +111,14 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     texts = [line + "\n" + own[0], own[1] + "\n" + line.replace("2024", "1999"), None, "", "short line\n" + own[2], "short line",
              own[3] + "\n" + line.replace("same", "SAME")]
     found = rows(line_templates.without_recurring_lines(frame(spark, texts)))
-    assert [found[i + 10]["text"] for i in range(7)] == [texts[0], own[1], None, "", texts[4], texts[5], own[3]]
+    assert [found[i + 10]["text"] for i in range(7)] == [texts[0], own[1], None, "", texts[4], "", own[3]]
+
+
+def test_short_lines_recur_only_with_the_same_tokens(spark):
+    texts = ["All rights reserved.\n\nfirst", "second\n\nAll  rights reserved.", "Page 12\n\t\nthird", "Page 13\n\t\nAll rights reserved!",
+             "All rights reserved.\nPage 12", "twice\ntwice"]
+    found = rows(line_templates.without_recurring_lines(frame(spark, texts)))
+    assert [found[i + 10]["text"] for i in range(6)] == [texts[0], "second\n", texts[2], texts[3], "", texts[5]]
 
 
 def test_subword_ids_equal_the_tokenizer(spark, texts):
