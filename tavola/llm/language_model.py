@@ -13,6 +13,8 @@ import numpy as np
 WINDOW = 32
 STRIDE = 24
 START_ID, END_ID, IDS = 49406, 49407, 49408
+# Fills windows after the end of a text; never a target.
+PADDING = 65535
 WIDTH, HIDDEN = 16, 32
 INPUTS, TOLD_APART, OWN_CLASS, SHARED_CLASSES = 2048, 1024, 96, 31
 CLASSES = OWN_CLASS + SHARED_CLASSES + 1
@@ -46,8 +48,9 @@ class Vocabulary:
         self.follow(np.zeros(INPUTS * (TOLD_APART + 1)))
 
     def pairs(self, windows: np.ndarray) -> np.ndarray:
-        """Places, in a table of inputs by frequent ids, of all neighbours in ``windows``."""
-        return self.inputs[windows[:, :-1]].astype(np.int64) * (TOLD_APART + 1) + np.minimum(self.ranks[windows[:, 1:]], TOLD_APART)
+        """Places, in a table of inputs by frequent ids, of all neighbours in ``windows``, padding left out."""
+        real = windows[:, 1:] != PADDING
+        return self.inputs[windows[:, :-1][real]].astype(np.int64) * (TOLD_APART + 1) + np.minimum(self.ranks[windows[:, 1:][real]], TOLD_APART)
 
     def follow(self, counts: np.ndarray) -> None:
         """Take the counts of neighbours, by place in that table, as the starting point."""
@@ -88,15 +91,18 @@ def _log_probabilities(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 
 def gradients(weights: dict[str, np.ndarray], vocabulary: Vocabulary, windows: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean negative log-likelihood of full windows and its gradients."""
+    """Mean negative log-likelihood of the ids in ``windows``, padding left out, and its gradients."""
+    targets = windows[:, 1:] != PADDING
+    real, windows = np.flatnonzero(targets), np.minimum(windows, END_ID)
     inputs, classes = vocabulary.inputs[windows[:, :-1]], vocabulary.classes[windows[:, 1:]]
     x, query, key, value, attention, joined, hidden, logits = _forward(weights, vocabulary, inputs, 0)
-    flat, size = classes.ravel(), classes.size
+    flat, size = classes.ravel()[real], len(real)
     logits -= logits.max(axis=1, keepdims=True)
     probabilities = np.exp(logits)
     probabilities /= probabilities.sum(axis=1, keepdims=True)
-    loss = -np.log(probabilities[np.arange(size), flat] + 1e-30).mean()
-    probabilities[np.arange(size), flat] -= 1
+    loss = -np.log(probabilities[real, flat] + 1e-30).mean()
+    probabilities[real, flat] -= 1
+    probabilities[~targets.ravel()] = 0
     d_logits = probabilities / np.float32(size)
     d_hidden = (d_logits @ weights["output"].T) * (hidden > 0)
     d_joined = (d_hidden @ weights["hidden"].T).reshape(*inputs.shape, 2 * WIDTH)

@@ -1,9 +1,9 @@
 """Likelihood of whole texts: a trained language model beside a word-frequency baseline.
 
-One pass over the training texts gathers word counts, subword counts and training windows, a
-fixed share of each text, so all three grow with the corpus. The model starts from a bounded
-number of windows; then every task trains on its own share and the results are averaged. The
-scoring pass looks up frequent words in a table of bounded size; counts of the others are joined.
+One pass over the training texts gathers word counts, subword counts and training windows, which
+hold every id of every text once as a target. Neighbour counts use all windows. The model starts
+from a bounded number of them; then every task trains on all of its own and the results are
+averaged. The scoring pass looks up frequent words in a table of bounded size; counts of the others are joined.
 
 The model scores the text's subword ids (case folded, white space dropped) and an end id. The
 baseline scores words, A-Z as a-z, and an end token, with add-one smoothing.
@@ -27,10 +27,6 @@ from tavola.llm.subwords import encoder, vocabulary_path
 from tavola.llm.tables import id_fold, materialized, table
 from tavola.llm.textbytes import text_blocks, word_hashes
 
-# One window of training text per this many windows of a text, one at least.
-ONE_WINDOW_IN = 4
-# Every task trains on one in so many of its windows; neighbour counts use all.
-REFINED_ONE_IN = 8
 STARTING_WINDOWS = 12_000
 LOOKED_UP = 100_000
 END_WORD = 1
@@ -44,14 +40,12 @@ def _document_words(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(words.view(np.int64), bounds[1:-1])
 
 
-def _windows(ids: np.ndarray, shift: int) -> np.ndarray:
-    """Evenly spread windows of a text, from a place that depends on ``shift``; short texts are repeated."""
-    text = np.concatenate([[lm.START_ID], ids]).astype("<u2")
-    if len(text) < lm.WINDOW + 1:
-        return np.resize(text, (1, lm.WINDOW + 1))
-    step = ONE_WINDOW_IN * lm.WINDOW
-    starts = np.arange(shift % min(step, len(text) - lm.WINDOW), len(text) - lm.WINDOW, step)
-    return text[starts[:, None] + np.arange(lm.WINDOW + 1)]
+def _windows(ids: np.ndarray) -> np.ndarray:
+    """The whole text in windows that share their border id, the last one padded."""
+    count = -(-len(ids) // lm.WINDOW)
+    text = np.full(count * lm.WINDOW + 1, lm.PADDING, "<u2")
+    text[0], text[1:len(ids) + 1] = lm.START_ID, ids
+    return text[np.arange(count)[:, None] * lm.WINDOW + np.arange(lm.WINDOW + 1)]
 
 
 def gather(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -70,10 +64,10 @@ def gather(documents: DataFrame, vocabulary: str) -> DataFrame:
         subwords, held = np.zeros(lm.IDS, np.int64), []
         for batch in batches:
             windows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for text in batch.column("text"):
                 ids = np.append(np.frombuffer(encode(text.as_py()), "<u2"), lm.END_ID)
                 np.add.at(subwords, ids, 1)
-                windows += [row.tobytes() for row in _windows(ids, doc_id * 7919)]
+                windows += [row.tobytes() for row in _windows(ids)]
             yield pa.record_batch({"kind": pa.array(np.full(len(windows), _SAMPLE, np.int8)), "key": pa.nulls(len(windows), pa.int64()),
                                    "n": pa.nulls(len(windows), pa.int64()), "ids": pa.array(windows, pa.binary())})
             words = np.concatenate([*_document_words(batch.column("text")), np.full(batch.num_rows, END_WORD, np.int64)])
@@ -127,8 +121,7 @@ def train(gathered: DataFrame) -> tuple[dict[str, np.ndarray], lm.Vocabulary]:
             yield pa.record_batch({"seen": pa.array([seen], pa.int64()), "weights": pa.array([sums.tobytes()], pa.binary())})
 
     kind = "seen long, weights binary"
-    refined_on = windows.where(F.pmod(F.xxhash64("ids", F.lit(1)), F.lit(REFINED_ONE_IN)) == 0)
-    results = refined_on.mapInArrow(refine, kind).repartition(8).mapInArrow(add_up, kind).toPandas()
+    results = windows.mapInArrow(refine, kind).repartition(8).mapInArrow(add_up, kind).toPandas()
     if results.empty:
         return weights, vocabulary
     mean = sum(np.frombuffer(value, np.float64) for value in results["weights"]) / results["seen"].sum()
@@ -147,7 +140,7 @@ def _neighbours(windows: DataFrame, vocabulary: lm.Vocabulary) -> np.ndarray:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             if batch.num_rows:
-                counts += np.bincount(vocabulary.pairs(_stacked(batch.column("ids").to_pylist())).ravel(), minlength=size)
+                counts += np.bincount(vocabulary.pairs(_stacked(batch.column("ids").to_pylist())), minlength=size)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"place": pa.array(used.astype(np.int32)), "n": pa.array(counts[used])})
 

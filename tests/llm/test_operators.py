@@ -180,6 +180,31 @@ def test_word_baseline_equals_plain_counts(spark, texts):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_model_learns_from_every_neighbour_once(spark, texts):
+    path = subwords.vocabulary_path()
+    gathered = text_likelihood.gather(frame(spark, texts).select("doc_id", "text"), path)
+    vocabulary = language_model.Vocabulary(np.arange(language_model.IDS)[::-1].astype(float))
+    expected = collections.Counter()
+    for text in texts:
+        ids = [language_model.START_ID, *np.frombuffer(subwords.encoder(path).encode(text), "<u4").tolist(), language_model.END_ID]
+        expected.update(min(a, language_model.INPUTS - 1) * (language_model.TOLD_APART + 1) + min(b, language_model.TOLD_APART) for a, b in zip(ids, ids[1:]))
+    counts = text_likelihood._neighbours(gathered.where("ids is not null").select("ids"), vocabulary)
+    assert {int(place): counts[place] for place in np.flatnonzero(counts)} == expected
+
+
+def test_padding_changes_no_gradient():
+    draw = np.random.default_rng(6)
+    vocabulary = language_model.Vocabulary(draw.integers(0, 50, language_model.IDS).astype(float))
+    window = draw.integers(0, language_model.IDS, (1, language_model.WINDOW + 1))
+    window[0, 9:] = language_model.PADDING
+    empty = np.full_like(window, language_model.PADDING)
+    alone = language_model.gradients(language_model.random_weights(), vocabulary, window)
+    beside = language_model.gradients(language_model.random_weights(), vocabulary, np.concatenate([window, empty]))
+    assert beside[0] == pytest.approx(alone[0])
+    for name, slope in alone[1].items():
+        assert beside[1][name] == pytest.approx(slope, abs=1e-6)
+
+
 def test_model_scores_each_id_once_and_its_gradients_are_right():
     draw = np.random.default_rng(3)
     vocabulary = language_model.Vocabulary(draw.integers(0, 50, language_model.IDS).astype(float))
