@@ -8,6 +8,7 @@ executor can reach them, then reads the written table back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tavola.jobs import tables as jobs
 from tavola.models.churn import churn_propensity
+from tavola.plans import delivery
 from tavola.plans.report import ANALYSES
 from tavola.session import work_path
 from tavola.sources.schemas import SCHEMAS
@@ -112,14 +114,14 @@ def churn_propensity_at(spark: SparkSession, data_dir: str, as_of: dt.date | str
 
 
 def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | None = None,
-                            concurrency: int = 4) -> DataFrame:
+                            concurrency: int = 4, as_of: dt.date | str | None = None) -> DataFrame:
     """Run every domain analysis on one snapshot and write each result set under ``output``.
 
     The current-orders view, shared by most analyses, is written once first and read back
     (which also cuts its lineage), so the order feed is merged a single time per run.
     Analyses are independent Spark jobs; ``concurrency`` of them are submitted at a time
-    so small jobs overlap on the cluster. Returns one row per analysis: name, rows written
-    and the path.
+    so small jobs overlap on the cluster. The ingredient-cost ranking covers the month of
+    ``as_of`` (today by default). Returns one row per analysis: name, rows written and the path.
     """
     output = output or _folder(spark, "report")
     snapshot = Snapshot(spark, data_dir)
@@ -130,6 +132,9 @@ def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | No
     for name in [*SCHEMAS, "plan_history_distinct"]:
         snapshot.get(name)
 
+    analyses = ANALYSES | {
+        "delivery_top_ingredient_costs": functools.partial(delivery.top_ingredient_costs_at, as_of=as_of)}
+
     def write(item: tuple[str, object]) -> tuple[str, str]:
         name, run = item
         path = f"{output}/{name}"
@@ -137,7 +142,7 @@ def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | No
         return name, path
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        written = list(pool.map(write, ANALYSES.items()))
+        written = list(pool.map(write, analyses.items()))
     manifest = spark.createDataFrame(written, "analysis string, path string")
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("analysis"), "rows") for name, path in written]

@@ -11,8 +11,9 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from tavola.jobs import runs
 from tavola.jobs import tables as jobs
-from tests.conftest import write_table
+from tests.conftest import data_dir, write_table
 
 T0 = dt.datetime(2021, 3, 1, 12, 0)
 
@@ -152,3 +153,8 @@ def test_plan_periods_end_at_next_start(spark, scratch):
     assert [(r.plan_id, r.end_date, r.next_plan_id) for r in rows] == [(0, d + dt.timedelta(days=7), 1),
                                                                        (1, None, None)]
     assert out.where(F.col("customer_id") == 1).count() == 2
+
+
+def test_report_ranks_ingredient_costs_for_the_given_month(spark):
+    report = runs.analytics_report_run_at(spark, data_dir("sf0.001"), as_of="2021-06-15")
+    assert report.where("analysis = 'delivery_top_ingredient_costs'").first()["rows"] == 5
