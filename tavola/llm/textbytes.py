@@ -48,11 +48,17 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each row where its words begin (one more at the end)."""
+    hashes, starts, _ = located_words(data, offsets, _SPACE)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def located_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of all words in order; ``between`` marks the byte values that no word holds."""
     global _powers, _inverses
     if len(_powers) <= len(data):
         _powers = _power_table(_RADIX, len(data) + 1)
         _inverses = _power_table(pow(_RADIX, -1, 2**64), len(data) + 1)
-    inside = np.append(~_SPACE[data], False)
+    inside = np.append(~between[data], False)
     row_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -62,7 +68,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(stops) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * _inverses[starts]), starts, ends
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
