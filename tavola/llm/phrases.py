@@ -41,6 +41,8 @@ NO_LANGUAGE = "und"
 # Bitmaps of frequent groups have this many bits for each, up to the most (16 MB).
 BITS_PER_GROUP = 32
 MOST_BITS = 1 << 27
+# One document in so many is read first for how pairs are spelled.
+SPELLING_ONE_IN = 16
 # Phrases held at a time while a task counts them.
 HELD = 1 << 21
 
@@ -138,29 +140,47 @@ def _pair_counts(documents: DataFrame, frequent: Callable[[np.ndarray], np.ndarr
 
 def _pair_relation(documents: DataFrame, frequent_words: Callable[[np.ndarray], np.ndarray],
                    frequent_pairs: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(lang, positions, keys, spelled): sorted occurrences of frequent pairs, and once a task how each is spelled."""
+    """(positions, keys): sorted occurrences of frequent pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[int] = set()
         for batch in batches:
-            for language, positions, words, data, starts, ends in _sequences(batch):
+            for _, positions, words, *_ in _sequences(batch):
                 at, keys = _pairs(words, positions, frequent_words)
                 stays = frequent_pairs(keys)
-                at, keys = at[stays], keys[stays]
-                spelled = []
-                for key, place in zip(*(found.tolist() for found in np.unique(keys.view(np.int64), return_index=True))):
-                    if key not in known:
-                        known.add(key)
-                        k = at[place]
-                        spelled.append({"key": key, "left": int(words[k].view(np.int64)), "right": int(words[k + 1].view(np.int64)), "words": [
-                            data[starts[j]:ends[j]].tobytes().lower().decode("utf-8", "replace") for j in (k, k + 1)]})
+                yield pa.record_batch({"positions": pa.array([positions[at[stays]].tobytes()], pa.binary()),
+                                       "keys": pa.array([keys[stays].tobytes()], pa.binary())})
+
+    return documents.mapInArrow(run, "positions binary, keys binary")
+
+
+def _spelled_in(documents: DataFrame, frequent_words: Callable[[np.ndarray], np.ndarray], pairs: DataFrame) -> DataFrame:
+    """(lang, key, left, right, words) of those ``pairs`` that ``documents`` hold."""
+    wanted = _frequent_filter(pairs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
+        for batch in batches:
+            for language, positions, words, data, starts, ends in _sequences(batch):
+                at, keys = _pairs(words, positions, frequent_words)
+                found, first = np.unique(keys[wanted(keys)], return_index=True)
+                new = ~np.isin(found, known, assume_unique=True)
+                at, found = at[wanted(keys)][first[new]], found[new]
+                known = np.concatenate([known, found])
+                spelled = [[data[starts[k]:ends[k]].tobytes().lower().decode("utf-8", "replace") for k in (place, place + 1)]
+                           for place in at.tolist()]
                 yield pa.record_batch({
-                    "lang": pa.array([language], pa.string()), "positions": pa.array([positions[at].tobytes()], pa.binary()),
-                    "keys": pa.array([keys.tobytes()], pa.binary()), "spelled": pa.array([spelled], pa.list_(pa.struct(
-                        {"key": pa.int64(), "left": pa.int64(), "right": pa.int64(), "words": pa.list_(pa.string())})))})
+                    "lang": pa.array([language] * len(at), pa.string()), "key": pa.array(found.view(np.int64)),
+                    "left": pa.array(words[at].view(np.int64)), "right": pa.array(words[at + 1].view(np.int64)),
+                    "words": pa.array(spelled, pa.list_(pa.string()))})
+
+    found = documents.mapInArrow(run, "lang string, key long, left long, right long, words array<string>")
+    return materialized(found.dropDuplicates(["key"]).join(pairs.select("key"), "key", "left_semi"), "spelled")
+
 
-    return documents.mapInArrow(run, "lang string, positions binary, keys binary, "
-                                     "spelled array<struct<key:bigint,left:bigint,right:bigint,words:array<string>>>")
+def _spelled(documents: DataFrame, frequent_words: Callable[[np.ndarray], np.ndarray], pairs: DataFrame) -> DataFrame:
+    """How each of ``pairs`` is spelled. Few documents tell most of them; all are asked for the rest."""
+    few = _spelled_in(documents.where(F.pmod(F.xxhash64("text"), F.lit(SPELLING_ONE_IN)) == 0), frequent_words, pairs)
+    return few.union(_spelled_in(documents, frequent_words, pairs.join(few, "key", "left_anti")))
 
 
 def _extended(positions: bytes, keys: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -205,8 +225,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
     frequent_words = _frequent_filter(words.where(often))
     pairs = materialized(_pair_counts(documents, frequent_words).where(often), "pairs")
     relation = materialized(_pair_relation(documents, frequent_words, _frequent_filter(pairs)), "occurrences")
-    spelled = relation.select("lang", F.explode("spelled").alias("at")).select("lang", "at.*").dropDuplicates(["key"])
-    level = materialized(pairs.join(spelled, "key"), "phrases")
+    level = materialized(pairs.join(_spelled(documents, frequent_words, pairs), "key").select(
+        "lang", "key", "left", "right", "words", "count"), "phrases")
     single = (level.select("lang", F.col("left").alias("key"), F.slice("words", 1, 1).alias("words"))
               .union(level.select("lang", "right", F.slice("words", 2, 1))).distinct())
     found = [single.join(words.where(often), ["lang", "key"]).select("lang", "words", "count"), level.select("lang", "words", "count")]
