@@ -251,6 +251,30 @@ def runner_utilisation(trips: DataFrame) -> DataFrame:
     return out.orderBy("runner_id", "hour_of_day")
 
 
+def peak_trips(trips: DataFrame) -> DataFrame:
+    """The most trips under way at one moment of each day, and the first moment with that many.
+
+    A trip is under way from pickup (included) to drop-off (excluded); without both times in that
+    order it is ignored. Trips are cut at midnight, so a day needs no other day's trips. The running
+    count is taken per minute first and then inside each minute: no task sorts a whole day.
+    """
+    midnight, next_midnight = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
+    days = F.expr("sequence(to_date(pickup_time), to_date(dropoff_time - interval 1 microsecond))")
+    parts = trips.where("dropoff_time > pickup_time").select("pickup_time", "dropoff_time", F.explode(days).alias("day"))
+    ends = F.when(F.col("dropoff_time") < next_midnight, F.col("dropoff_time"))
+    events = F.explode(F.array(F.struct(F.greatest("pickup_time", midnight).alias("moment"), F.lit(1).alias("change")),
+                               F.struct(ends.alias("moment"), F.lit(-1).alias("change")))).alias("event")
+    moments = parts.select("day", events).select("day", "event.*").where("moment is not null").groupBy("day", "moment").agg(
+        F.sum("change").alias("change")).withColumn("minute", F.hour("moment") * 60 + F.minute("moment"))
+    earlier = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = moments.groupBy("day", "minute").agg(F.sum("change").alias("change")).select(
+        "day", "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    within = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("moment"))
+    running = moments.withColumn("within", within).join(carried, ["day", "minute"]).withColumn("under_way", F.col("carried") + F.col("within"))
+    return running.groupBy("day").agg(
+        F.max("under_way").alias("peak_trips"), F.min_by("moment", F.struct(-F.col("under_way"), "moment")).alias("peak_start")).orderBy("day")
+
+
 _DELIVERY = {"delivery": "delivery_orders"}
 _DELIVERY_LINES = {"delivery": "delivery_orders", "lines": "order_lines"}
 _DELIVERY_LINES_PRODUCTS = {**_DELIVERY_LINES, "products": "product_master"}
@@ -276,3 +300,4 @@ price_change_ratings_at = on_tables(price_change_ratings, delivery="delivery_ord
 cancellation_reasons_at = on_tables(cancellation_reasons, **_DELIVERY)
 new_vs_returning_at = on_tables(new_vs_returning, **_DELIVERY)
 runner_utilisation_at = on_tables(runner_utilisation, trips="courier_trips")
+peak_trips_at = on_tables(peak_trips, trips="courier_trips")

@@ -103,6 +103,21 @@ def approx_delivery_minutes_percentiles(orders: DataFrame, trips: DataFrame,
     return out.select(*[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
 
 
+def order_amount_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose recorded total and lines disagree, whatever their channel and status.
+
+    ``order_amount`` is the order's total, NULL without an order; ``lines_amount`` the exact sum
+    of its lines (a NULL quantity adds 0), NULL without lines. A side that is missing differs
+    from any amount, so orders without lines and lines without an order are listed too.
+    """
+    recorded = orders.select("order_id", F.lit(True).alias("has_order"), F.col("total_amount").alias("order_amount"))
+    charged = lines.groupBy("order_id").agg(
+        as_decimal(F.sum(F.coalesce("quantity", F.lit(0)) * F.col("item_price"))).alias("lines_amount"))
+    both = recorded.join(charged, "order_id", "full").where(~F.col("order_amount").eqNullSafe(F.col("lines_amount")))
+    return both.select("order_id", F.coalesce("has_order", F.lit(False)).alias("has_order"), "order_amount", "lines_amount",
+                       as_decimal(F.col("order_amount") - F.col("lines_amount")).alias("difference"))
+
+
 _TRIPS = {"orders": "current_orders", "trips": "courier_trips"}
 
 runner_scorecard_at = on_tables(runner_scorecard, **_TRIPS)
@@ -113,3 +128,4 @@ ingredient_monthly_cost_at = on_tables(ingredient_monthly_cost, orders="current_
 trip_facts_at = on_tables(trip_facts, **_TRIPS)
 approx_monthly_active_customers_at = on_tables(approx_monthly_active_customers, orders="current_orders")
 approx_delivery_minutes_percentiles_at = on_tables(approx_delivery_minutes_percentiles, **_TRIPS)
+order_amount_reconciliation_at = on_tables(order_amount_reconciliation, orders="current_orders", lines="order_lines")

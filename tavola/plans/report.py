@@ -47,6 +47,7 @@ ANALYSES = {
     "delivery_cancellation_reasons": delivery.cancellation_reasons_at,
     "delivery_new_vs_returning": delivery.new_vs_returning_at,
     "delivery_runner_utilisation": delivery.runner_utilisation_at,
+    "delivery_peak_trips": delivery.peak_trips_at,
     "subscription_total_customers": subscription.total_customers_at,
     "subscription_plan_signups": subscription.plan_signups_at,
     "subscription_trial_conversions": subscription.trial_conversions_at,
@@ -59,6 +60,8 @@ ANALYSES = {
     "subscription_days_to_annual_bins": subscription.days_to_annual_bins_at,
     "subscription_avg_days_basic_to_pro": subscription.avg_days_basic_to_pro_at,
     "subscription_monthly_recurring_revenue": subscription.monthly_recurring_revenue_at,
+    "subscription_payment_schedule": subscription.payment_schedule_at,
+    "subscription_survival": subscription.survival_at,
     "plan_transition_matrix": subscription.transition_matrix_at,
     "retail_total_revenue": retail.total_revenue_at,
     "retail_total_quantity": retail.total_quantity_at,
@@ -95,6 +98,7 @@ ANALYSES = {
     "segment_rank_trend": segment.rank_trend_at,
     "customer_order_summary": operations.customer_order_summary_at,
     "ingredient_monthly_cost": operations.ingredient_monthly_cost_at,
+    "order_amount_reconciliation": operations.order_amount_reconciliation_at,
     "approx_monthly_active_customers": operations.approx_monthly_active_customers_at,
     "approx_delivery_minutes_percentiles": operations.approx_delivery_minutes_percentiles_at,
 }

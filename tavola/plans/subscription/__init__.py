@@ -8,6 +8,7 @@ Moves follow each customer's rows by start_date, ties by plan_id.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,10 @@ from tavola.operators.transitions import mean_pair_gap, pair_gap_bins, with_next
 from tavola.plans.binding import on_tables
 
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
+# Months between two payments; the other plans cost nothing.
+PAID_EVERY = {BASIC: 1, PRO: 1, ANNUAL: 12}
+# The last day that payments and survival look at by default.
+UNTIL = "2021-12-31"
 
 
 def with_next_plan(history: DataFrame) -> DataFrame:
@@ -138,6 +143,43 @@ def monthly_recurring_revenue(history: DataFrame) -> DataFrame:
     return out.orderBy("year_month")
 
 
+def payment_schedule(history: DataFrame, until: dt.date | str = UNTIL) -> DataFrame:
+    """Every payment due up to ``until``: monthly or yearly from a plan's start while it is in force.
+
+    A plan ends the day before the customer's next one starts, so of two changes on one day only
+    the last counts. Payments keep the day of the month they started on; a shorter month takes
+    its last day. ``amount`` is the plan's full price: changes refund nothing.
+    """
+    every = F.coalesce(*[F.when(F.col("plan_id") == plan, months) for plan, months in PAID_EVERY.items()])
+    last = F.least(F.lit(str(until)).cast("date"), F.date_sub("next_start_date", 1))
+    paid = with_next_plan(history).select("customer_id", "plan_id", "price", "start_date", every.alias("every"), last.alias("last"))
+    paid = paid.where("every is not null and start_date <= last")
+    months = 12 * (F.year("last") - F.year("start_date")) + F.month("last") - F.month("start_date")
+    due = paid.select("*", F.explode(F.sequence(F.lit(0), months, F.col("every"))).alias("month")).withColumn(
+        "payment_date", F.add_months("start_date", F.col("month")))
+    return due.where("payment_date <= last").select("customer_id", "payment_date", "plan_id", F.col("price").alias("amount"))
+
+
+def survival(history: DataFrame, until: dt.date | str = UNTIL) -> DataFrame:
+    """Share of subscribers that stay longer than each length of stay (product-limit estimate).
+
+    A stay runs from a customer's first plan to the first churn on or after that day. Customers
+    who are still there at ``until`` count as at risk up to then, so they inform the estimate
+    without being lost. Later rows are ignored, and so is whoever comes back.
+    """
+    last = F.lit(str(until)).cast("date")
+    churned = F.col("plan_id") == CHURN
+    stays = history.where(F.col("start_date") <= last).groupBy("customer_id").agg(
+        F.min(F.when(~churned, F.col("start_date"))).alias("start"), F.collect_set(F.when(churned, F.col("start_date"))).alias("churns"))
+    stays = stays.where("start is not null").withColumn("lost", F.expr("array_min(filter(churns, day -> day >= start))"))
+    lengths = stays.groupBy(F.datediff(F.coalesce("lost", last), "start").alias("days")).agg(
+        F.count("*").alias("ended"), F.count("lost").alias("customers_lost"))
+    # One row per length of stay is left, so windows over all of them stay small.
+    at_risk = lengths.withColumn("at_risk", F.sum("ended").over(Window.orderBy(F.desc("days")))).where("customers_lost > 0")
+    share = F.product(1 - F.col("customers_lost") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "customers_lost", share.alias("surviving_share")).orderBy("days")
+
+
 _RAW = {"history": "plan_history"}
 _DISTINCT = {"history": "plan_history_distinct"}
 
@@ -154,3 +196,5 @@ days_to_annual_bins_at = on_tables(days_to_annual_bins, **_DISTINCT)
 avg_days_basic_to_pro_at = on_tables(avg_days_basic_to_pro, **_DISTINCT)
 transition_matrix_at = on_tables(transition_matrix, **_DISTINCT)
 monthly_recurring_revenue_at = on_tables(monthly_recurring_revenue, **_DISTINCT)
+payment_schedule_at = on_tables(payment_schedule, **_DISTINCT)
+survival_at = on_tables(survival, **_RAW)
