@@ -39,6 +39,11 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _lower(text: Column) -> Column:
+    """All letters lower-cased alike: a sigma looks the same at the end of a word and inside it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -79,7 +84,7 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def _filters(windows: DataFrame, length: int) -> tuple[Column, Column]:
     """Bitmaps of the windows of one length: their longest words, and their signatures."""
-    words = windows.where(F.col("length") == length).select(F.split(F.lower("ngram"), " ").alias("words"))
+    words = windows.where(F.col("length") == length).select(F.split(_lower(F.col("ngram")), " ").alias("words"))
     longest = F.array_max(F.transform("words", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
     return (_bitmap(words.select(_anchor(longest).alias("place"))),
             _bitmap(words.select(_signature(F.col("words"), F.lit(0), length).alias("place"))))
@@ -112,7 +117,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     lengths = [row["length"] for row in windows.select("length").distinct().collect()]
     candidates = [_candidates(F.col("text"), F.col("words"), length, *_filters(windows, length)) for length in lengths]
     scanned = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
-               .withColumn("words", _words(F.lower("text")))
+               .withColumn("words", _words(_lower(F.col("text"))))
                .select("row", "doc_id", F.size("words").cast("long").alias("n_words"),
                        F.concat(F.array().cast(_CANDIDATES), *candidates).alias("candidates"))
                .select("row", "doc_id", "n_words", F.explode_outer("candidates").alias("at"))
@@ -155,7 +160,9 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
 def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents (unique doc_id), with the words of every hit cut from their texts."""
     spans = contamination(documents, benchmark, window).where(F.size("spans") > 0).select("doc_id", "spans")
-    pieces = F.regexp_extract_all("text", F.lit(f"({_WORD}+{_BETWEEN}*)"), 1)
+    text = F.col("document.text")
+    pieces = F.regexp_extract_all(text, F.lit(f"({_WORD}+{_BETWEEN}*)"), 1)
     kept = F.filter(pieces, lambda piece, i: ~F.exists("spans", lambda span: (i >= span.start) & (i < span.end)))
-    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return documents.join(spans, "doc_id", "left").withColumn("text", cut).select(documents.columns)
+    cut = F.col("document").withField("text", F.when(F.col("spans").isNull(), text).otherwise(F.array_join(kept, "")))
+    whole = documents.select("doc_id", F.struct("*").alias("document")).join(spans, "doc_id", "left")
+    return whole.select(cut.alias("document")).select("document.*")

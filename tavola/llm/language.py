@@ -25,6 +25,7 @@ from tavola.llm.tables import id_fold, table
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
+# Letters and a few number signs, which ``str.isalpha`` tells apart.
 _LETTER = re.compile(r"[^\W\d_]")
 _BLOCK_CHARS = 1 << 20
 
@@ -32,7 +33,8 @@ _BLOCK_CHARS = 1 << 20
 def _gram_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per block of texts: bucket of each n-gram in ``ORDERS`` (one row per order), and text bounds.
 
-    Texts are lower-cased and closed by a space, which also keeps n-grams inside one text.
+    Texts are lower-cased and stand between spaces, two before and one after, so no n-gram of a text
+    holds a letter of the next.
     """
     first = 0
     while first < len(texts):
@@ -40,7 +42,7 @@ def _gram_blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         while end < len(texts) and (end == first or size + len(texts[end]) < _BLOCK_CHARS):
             size += len(texts[end]) + 1
             end += 1
-        lowered = [" " + text.lower() + " " for text in texts[first:end]]
+        lowered = ["  " + text.lower() + " " for text in texts[first:end]]
         bounds = np.concatenate([[0], np.cumsum([len(text) for text in lowered])])
         chars = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
         value, grams = np.zeros(len(chars), np.uint32), []
@@ -91,25 +93,29 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def _scorer(documents: DataFrame, langs: list[str], log_probs: np.ndarray):
-    """A function for tasks: texts to (index of the best language, posterior, whether it is known)."""
+    """A function for tasks: texts to (index of the best language, posterior, whether it has a letter, whether it fits).
+
+    A text fits a language whose model makes it likelier than n-grams drawn at random would be.
+    """
     model = documents.sparkSession.sparkContext.broadcast((langs, log_probs.astype(np.float32)))
 
     def score(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names, matrix = model.value
         texts = [text or "" for text in texts]
         if not names:
-            return np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts), bool)
+            return np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts), bool), np.zeros(len(texts), bool)
         columns = [np.ascontiguousarray(matrix[:, k]) for k in range(len(names))]
-        sums = np.zeros((len(texts), len(names)))
+        sums, sizes = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         first = 0
         for grams, bounds in _gram_blocks(texts):
             for k, column in enumerate(columns):
                 total = sum(column[row] for row in grams)
                 sums[first:first + len(bounds) - 1, k] = np.add.reduceat(total, bounds[:-1], dtype=np.float64)
+            sizes[first:first + len(bounds) - 1] = len(ORDERS) * np.diff(bounds)
             first += len(bounds) - 1
-        known = np.fromiter((_LETTER.search(text) is not None for text in texts), bool, len(texts))
+        known = np.fromiter((any(found.group().isalpha() for found in _LETTER.finditer(text)) for text in texts), bool, len(texts))
         posterior = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-        return sums.argmax(axis=1), np.where(known, posterior, 0.0), known
+        return sums.argmax(axis=1), np.where(known, posterior, 0.0), known, sums.max(axis=1) > -np.log(BUCKETS) * sizes
 
     return score
 
@@ -120,7 +126,7 @@ def predict(documents: DataFrame, langs: list[str], log_probs: np.ndarray) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, posterior, known = score(batch.column("text").to_pylist())
+            best, posterior, known, _ = score(batch.column("text").to_pylist())
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "lang_pred": pa.array([langs[b] if ok else UNKNOWN for b, ok in zip(best, known)], pa.string()),
@@ -140,12 +146,15 @@ def document_languages_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_language_only(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The documents, all columns kept, whose language is recognised with ``min_score`` at least."""
+    """The documents, all columns kept, whose language is recognised with ``min_score`` at least.
+
+    Texts that fit none of the learned languages go, and so do null texts and those without a letter.
+    """
     score = _scorer(documents, *train(documents))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, posterior, known = score(batch.column("text").to_pylist())
-            yield batch.filter(pa.array(known & (posterior >= min_score)))
+            _, posterior, known, fits = score(batch.column("text").to_pylist())
+            yield batch.filter(pa.array(known & fits & (posterior >= min_score)))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -53,18 +53,20 @@ def recurring_lines(documents: DataFrame, min_tokens: int = MIN_TOKENS) -> DataF
     """(doc_id, lines): numbers of the lines that an earlier document has in the same template."""
     lines = materialized(line_templates(documents, min_tokens), "line_templates").select(
         "doc_id", "line", F.explode("templates").alias("template"))
-    recurring = (lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                 .where("first < last").drop("last"))
+    # Written first, so that Spark knows its size and splits the join of a line that most documents hold.
+    recurring = materialized(lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                             .where("first < last").drop("last"), "recurring_templates")
     return (lines.join(recurring, "template").where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
 def without_recurring_lines(documents: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
     """The documents, all columns kept, with recurring lines cut from ``text``."""
-    dropped = recurring_lines(documents, min_tokens).withColumnRenamed("lines", "_dropped")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)
-    return documents.join(dropped, "doc_id", "left").withColumn("text", text).select(documents.columns)
+    text = F.col("document.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    whole = documents.select("doc_id", F.struct("*").alias("document")).join(recurring_lines(documents, min_tokens), "doc_id", "left")
+    cut = F.col("document").withField("text", F.when(F.col("lines").isNull(), text).otherwise(kept))
+    return whole.select(cut.alias("document")).select("document.*")
 
 
 def line_report_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,7 +246,10 @@ def _listed(spans: list[Span]) -> str:
 def personal_data(documents: DataFrame) -> DataFrame:
     """Per row: counts of what rules find, a digest of it, and all spans as kind:start:end."""
     marked = documents.select("text").where(F.col("text").rlike("[0-9@]"))
-    sample = marked.orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).toPandas()["text"].tolist()
+    # Twice as many as needed by hash, whatever the number of tasks; copies count once.
+    share = min(1.0, 2 * TRAINING_TEXTS / max(1, marked.count()))
+    chosen = marked.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(share * (1 << 40))).distinct()
+    sample = chosen.orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).toPandas()["text"].tolist()
     weights = train(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tavola.llm.subwords import encoder, vocabulary_path
 from tavola.llm.tables import materialized, table
 from tavola.session import work_path
+from tavola.sources.storage import qualified
 
 END_ID = 2
 _IDS = "<u2"
@@ -142,8 +143,6 @@ def read_records(files: DataFrame, folder: str) -> DataFrame:
 
 def token_records_at(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document as token-id records, read the files back and describe each record."""
-    folder = work_path(spark, "llm", "token_records")
-    if "://" not in folder:
-        folder = "file://" + folder.removeprefix("file:")
+    folder = qualified(spark, work_path(spark, "llm", "token_records"))
     files = write_records(table(spark, data_dir, "documents"), folder, vocabulary_path(tokenizer_dir))
     return read_records(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -264,3 +264,31 @@ def test_nearest_vectors_find_nearly_all(spark):
         hits += len(set(best) & set(own["vec_id"]))
         assert own.sort_values("rank")["score"].is_monotonic_decreasing and len(own) == 20
     assert hits >= 0.9 * 75 * 20
+
+
+def test_language_of_a_text_is_its_own(spark):
+    known = {"en": "the cat sat on the mat and looked at them", "fr": "le chat est assis sur le tapis où il était né"}
+    known = {lang: " ".join([text] * 500) for lang, text in known.items()}
+    labelled = spark.createDataFrame([(text, lang, 1) for lang, text in known.items() for _ in range(20)], "text string, lang string, class int")
+    model = language.train(labelled)
+    texts = ["a", "the mat", "é", "½", "²①Ⅷ", None, "", "le tapis", "7 !"]
+    together = rows(language.predict(frame(spark, texts).coalesce(1), *model))
+    for i, text in enumerate(texts):
+        assert together[i + 10] == language.predict(frame(spark, texts).where(f"doc_id = {i + 10}"), *model).first()
+        assert (together[i + 10]["lang_pred"] == "und") == (not any(letter.isalpha() for letter in text or ""))
+    assert [together[k]["lang_pred"] for k in (11, 17)] == ["en", "fr"]
+    documents = labelled.select("text", "lang").union(spark.createDataFrame([("Добрый день, как дела", None), ("½", None)], "text string, lang string"))
+    assert {row["text"] for row in language.known_language_only(documents).collect()} == set(known.values())
+
+
+def test_greek_passages_are_found_whatever_stands_between_the_words(spark):
+    text = "ΝΟΜΟΣ.ΑΘΗΝΑ ΛΟΓΟΣ.ΠΟΛΗ " * 6
+    report = decontamination.contamination_report(frame(spark, [text]), spark.createDataFrame([(1, text)], "item_id long, text string"))
+    assert report.first()["n_hit"] == 24
+
+
+def test_columns_named_like_results_survive(spark, texts):
+    documents = frame(spark, texts, "doc_id long, text string, spans int, lines string, document int")
+    benchmark = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
+    for kept in (decontamination.without_passages(documents, benchmark), line_templates.without_recurring_lines(documents)):
+        assert kept.columns == documents.columns and kept.select("spans", "lines", "document").distinct().count() == 1
