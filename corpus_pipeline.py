@@ -40,8 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in training sequences of 4096 tokens."""
-    return packed_documents(docs)
+    """Place every document in training sequences of 4096 tokens; the rows hold the token ids."""
+    return packed_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -24,6 +24,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI; without a scheme it lies in the cluster's default file system."""
+    fs, hpath = _fs(spark, path)
+    uri = fs.makeQualified(hpath).toString()
+    return uri if "://" in uri else uri.replace(":/", ":///", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
