@@ -24,6 +24,8 @@ from tavola.session import ensure_checkpoint_dir
 PER_CUSTOMER = 5
 # A customer's say in whole units, so that sums don't depend on their order.
 SAY = 1 << 20
+# Customers that a task adds up before it reports, so that reports stay few beside customers.
+CUSTOMERS_PER_REPORT = 100_000
 # Cells of a customer-by-item block that a task holds at once.
 BLOCK_CELLS = 1 << 22
 
@@ -49,7 +51,8 @@ def co_purchases(customers: DataFrame, items: np.ndarray) -> np.ndarray:
         left, right = np.nonzero(total)
         yield pa.record_batch({"a": pa.array(left), "b": pa.array(right), "say": pa.array(total[left, right])})
 
-    summed = customers.select("products").mapInArrow(run, "a long, b long, say long").groupBy("a", "b").agg(F.sum("say").alias("say")).toArrow()
+    reports = max(1, customers.count() // CUSTOMERS_PER_REPORT)
+    summed = customers.select("products").coalesce(reports).mapInArrow(run, "a long, b long, say long").groupBy("a", "b").agg(F.sum("say").alias("say")).toArrow()
     out = np.zeros((len(items), len(items)))
     out[summed["a"].to_numpy(), summed["b"].to_numpy()] = summed["say"].to_numpy()
     return out

@@ -84,9 +84,9 @@ def bucket_of(key: str, buckets: int) -> Column:
 def write_buckets(df: DataFrame, table: str, version: int, key: str, buckets: int) -> None:
     """Write ``df`` as ``version`` of the buckets its rows fall into; other buckets stay as they are.
 
-    A table keeps the number of buckets it was first written with.
+    A table keeps the number of buckets it was first written with. Several tasks write a large bucket.
     """
-    (df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
+    (df.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(version_path(table, version)))
 
 

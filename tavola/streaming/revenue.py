@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.columns import month_label, status_is, whole_minutes
-from tavola.jobs.incremental import also_on_arrival, batch_folder, read_all_files, read_new_files
+from tavola.jobs.incremental import batch_folder, read_new_files
 from tavola.jobs.tables import CurrentOrdersJob, read_committed_batches
 from tavola.operators.latest import latest_per_key
 from tavola.sources import storage
-from tavola.sources.schemas import COURIER_TRIPS
+from tavola.sources.schemas import COURIER_TRIPS, FOOD_ORDERS
 
 # Running monthly totals; amounts_count counts completed orders with an amount, so a month
 # whose amounts are all NULL reads NULL, as a plain sum would.
@@ -35,6 +35,10 @@ HOURLY_RESULT = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
+# What late-delivery alerts keep of orders and of trips.
+PROMISES = T.StructType([FOOD_ORDERS[name] for name in ("order_id", "promised_delivery_datetime", "updated_at")])
+JUDGED_TRIPS = T.StructType([*[COURIER_TRIPS[name] for name in ("trip_id", "order_id", "runner_id", "dropoff_time")],
+                             T.StructField("alerted", T.BooleanType())])
 ALERTS = "trip_id long, order_id long, runner_id long, minutes_late long"
 
 
@@ -135,21 +139,16 @@ class ShopHourlyRevenueStream:
         return storage.read_latest(spark, self.table, HOURLY_RESULT).orderBy("window_start")
 
 
-def with_promise(trips: DataFrame, orders: DataFrame) -> DataFrame:
-    """Trips with the promised time of their current order version, NULL without one."""
-    versions = orders.select("order_id", "promised_delivery_datetime", "updated_at").join(
-        trips.select("order_id").distinct(), "order_id", "left_semi")
-    return trips.join(latest_per_key(versions, "order_id", "updated_at").drop("updated_at"), "order_id", "left")
-
-
 @dataclass
 class LateDeliveryAlertStream:
     """Emit each courier trip that drops off after its order's promised time, once.
 
-    A trip is judged by the order versions present when it is processed. One whose promised
-    time is not known yet waits in a versioned table and is tried again in every batch; new
-    order files alone start a batch too. Alerts and waiting trips are written per batch and
-    rewritten alike by a replay, so the output is exactly-once across restarts.
+    The promised time is that of the order's latest version. It can arrive after the trip or
+    change later, so trips and promises are kept in tables bucketed by order: a batch of trips,
+    order versions or both judges anew the trips in the buckets it touches, and reads no
+    others. An alert is final, even if a later version promises more time. Each batch
+    writes its alerts and buckets under its own number and a replay rewrites them alike, so
+    the output is exactly-once across restarts.
     """
 
     trips_source: str
@@ -157,29 +156,43 @@ class LateDeliveryAlertStream:
     table: str
     checkpoint: str
     trigger: dict | None = field(default=None)
+    buckets: int = 32
+
+    def _promises(self, orders: DataFrame, batch_id: int, touched: set[int]) -> None:
+        """Merge new order versions into the buckets they belong to."""
+        table = f"{self.table.rstrip('/')}_promises"
+        known = storage.read_buckets(orders.sparkSession, table, PROMISES, below=batch_id, only=touched)
+        latest = latest_per_key(known.unionByName(orders.select(PROMISES.fieldNames())), "order_id", "updated_at")
+        storage.write_buckets(latest, table, batch_id, "order_id", self.buckets)
+
+    def _judge(self, batch: DataFrame, batch_id: int) -> None:
+        session, root = batch.sparkSession, self.table.rstrip("/")
+        versions = F.col("trip_id").isNull()
+        touched = {row["bucket"]: row["versions"] for row in batch.groupBy(storage.bucket_of("order_id", self.buckets).alias("bucket")).agg(
+            F.count(F.when(versions, 1)).alias("versions")).collect()}
+        with_versions = {bucket for bucket, count in touched.items() if count}
+        if with_versions:
+            self._promises(batch.where(versions), batch_id, with_versions)
+        promises = storage.read_buckets(session, f"{root}_promises", PROMISES, below=batch_id + 1, only=touched)
+        arrived = batch.where(~versions & F.col("dropoff_time").isNotNull()).withColumn("alerted", F.lit(False))
+        trips = storage.read_buckets(session, f"{root}_trips", JUDGED_TRIPS, below=batch_id, only=touched).unionByName(
+            arrived.select(JUDGED_TRIPS.fieldNames()))
+        late = ~F.col("alerted") & F.coalesce(F.col("dropoff_time") > F.col("promised_delivery_datetime"), F.lit(False))
+        judged = trips.join(promises.drop("updated_at"), "order_id", "left").withColumn("late", late).persist()
+        try:
+            judged.where("late").select("trip_id", "order_id", "runner_id",
+                                        whole_minutes("promised_delivery_datetime", "dropoff_time").alias("minutes_late")
+                                        ).write.mode("overwrite").parquet(batch_folder(self.table, batch_id))
+            storage.write_buckets(judged.withColumn("alerted", F.col("alerted") | F.col("late")).select(JUDGED_TRIPS.fieldNames()),
+                                  f"{root}_trips", batch_id, "order_id", self.buckets)
+        finally:
+            judged.unpersist()
 
     def run(self, spark: SparkSession) -> None:
-        waiting_table = f"{self.table.rstrip('/')}_waiting"
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            session = batch.sparkSession
-            waiting = storage.read_latest(session, waiting_table, COURIER_TRIPS, below=batch_id)
-            orders = read_all_files(session, self.orders_source, "food_orders")
-            trips = batch.unionByName(waiting).where(F.col("dropoff_time").isNotNull())
-            judged = with_promise(trips, orders).persist()
-            try:
-                late = judged.where(F.col("dropoff_time") > F.col("promised_delivery_datetime"))
-                late.select("trip_id", "order_id", "runner_id",
-                            whole_minutes("promised_delivery_datetime", "dropoff_time").alias("minutes_late")
-                            ).write.mode("overwrite").parquet(batch_folder(self.table, batch_id))
-                storage.write_version(judged.where(F.col("promised_delivery_datetime").isNull()).select(
-                    COURIER_TRIPS.fieldNames()), waiting_table, batch_id)
-            finally:
-                judged.unpersist()
-
         trips = read_new_files(spark, self.trips_source, "courier_trips")
-        arrivals = also_on_arrival(trips, read_new_files(spark, self.orders_source, "food_orders"))
-        _start(arrivals.writeStream.foreachBatch(handle), self.checkpoint, self.trigger).awaitTermination()
+        versions = read_new_files(spark, self.orders_source, "food_orders").select(PROMISES.fieldNames())
+        arrivals = trips.unionByName(versions, allowMissingColumns=True)
+        _start(arrivals.writeStream.foreachBatch(self._judge), self.checkpoint, self.trigger).awaitTermination()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_committed_batches(spark, self.table, ALERTS)

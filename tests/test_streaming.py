@@ -98,3 +98,26 @@ def test_late_alert_follows_when_the_order_arrives_after_the_trip(spark, scratch
     stream.run(spark)
     stream.run(spark)
     assert sorted((r.trip_id, r.minutes_late) for r in stream.read(spark).collect()) == [(1, 1), (2, 2)]
+
+
+def test_late_alert_follows_when_a_later_version_promised_less_time(spark, scratch):
+    orders, trips = os.path.join(scratch, "orders"), os.path.join(scratch, "trips")
+    placed = dt.datetime(2021, 1, 1, 12)
+
+    def version(order_id, promised, updated):
+        return {"order_id": order_id, "order_datetime": placed, "updated_at": placed + dt.timedelta(minutes=updated),
+                "promised_delivery_datetime": placed + dt.timedelta(minutes=promised)}
+
+    write_table(spark, orders, "food_orders", [version(1, 60, 0), version(2, 60, 0), version(3, 20, 0)], "part-1")
+    write_table(spark, trips, "courier_trips", [
+        {"trip_id": 10 * i, "runner_id": 4, "runner_name": "r", "order_id": i, "pickup_time": placed,
+         "dropoff_time": placed + dt.timedelta(minutes=30)} for i in (1, 2, 3)], "part-1")
+    stream = LateDeliveryAlertStream(trips, orders, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    stream.run(spark)
+    assert [(r.trip_id, r.minutes_late) for r in stream.read(spark).collect()] == [(30, 10)]
+    # Less time for order 1; an outdated version of order 2; order 3 was alerted and stays so.
+    write_table(spark, orders, "food_orders", [version(1, 25, 5), version(2, 10, -5), version(3, 90, 5)], "part-2")
+    stream.run(spark)
+    write_table(spark, orders, "food_orders", [version(1, 5, 9), version(3, 5, 9)], "part-3")
+    stream.run(spark)
+    assert sorted((r.trip_id, r.minutes_late) for r in stream.read(spark).collect()) == [(10, 5), (30, 10)]
