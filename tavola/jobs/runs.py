@@ -108,6 +108,11 @@ def stream_late_delivery_alerts_at(spark: SparkSession, data_dir: str) -> DataFr
     return stream.read(spark)
 
 
+def sales_daily_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily sales table of restaurant and shop and return it."""
+    return jobs.write_daily_sales(spark, data_dir, f"{_folder(spark, 'sales_daily')}/table")
+
+
 def churn_propensity_at(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Score subscribers active at ``as_of`` (the last history date by default) for churn."""
     return churn_propensity(Snapshot(spark, data_dir).get("plan_history_distinct"), as_of)

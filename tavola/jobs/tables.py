@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 
 from tavola.functions.columns import parse_month_label
 from tavola.jobs.incremental import also_on_arrival, batch_folder, read_all_files, read_new_files, run_batches
-from tavola.plans.operations import trip_facts
+from tavola.plans.operations import daily_sales, trip_facts
 from tavola.plans.subscription import with_next_plan
 from tavola.sources import storage
 from tavola.sources.schemas import FOOD_ORDERS, ORDER_LINES, PLAN_HISTORY, PLAN_NAMES, SCHEMAS
-from tavola.sources.tables import current_orders
+from tavola.sources.tables import Snapshot, current_orders
 
 QUARANTINE_REASON = "reason"
 UNKNOWN_ORDER = "unknown order"
@@ -259,3 +259,16 @@ def write_trip_facts(spark: SparkSession, orders_source: str, trips_source: str,
     trips = spark.read.schema(SCHEMAS["courier_trips"]).parquet(trips_source)
     trip_facts(orders, trips).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
+
+
+def write_daily_sales(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Build the sales table anew from the tables under ``data_dir`` and return it.
+
+    Each run writes a new version, which replaces the one before as a whole once it is complete. A rerun
+    or a late order version therefore changes figures and never adds to them.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    sales = daily_sales(*[snapshot[name] for name in ("current_orders", "order_lines", "shop_lines", "product_master")])
+    newest = storage.latest_version(spark, table)
+    storage.write_version(sales, table, 0 if newest is None else newest + 1)
+    return storage.read_latest(spark, table, sales.schema)

@@ -118,6 +118,25 @@ def order_amount_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFram
                        as_decimal(F.col("order_amount") - F.col("lines_amount")).alias("difference"))
 
 
+def daily_sales(orders: DataFrame, lines: DataFrame, shop: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue per day, channel and product over the restaurant and the shop.
+
+    Restaurant sales are the lines of completed orders, shop sales all shop lines, under the
+    channel 'shop'. Prices are as charged; a NULL quantity adds 0. Products missing from the
+    product list keep a NULL name and category.
+    """
+    served = order_lines_of(completed(orders), lines, ["order_datetime", "channel"]).select(
+        F.to_date("order_datetime").alias("sales_date"), "channel", F.col("menu_item_id").alias("product_id"), "quantity", F.col("item_price").alias("price"))
+    sold = shop.select(F.to_date("txn_date").alias("sales_date"), F.lit("shop").alias("channel"), F.col("prod_id").alias("product_id"),
+                       F.col("qty").alias("quantity"), "price")
+    quantity = F.coalesce("quantity", F.lit(0))
+    totals = served.union(sold).groupBy("sales_date", "channel", "product_id").agg(
+        F.sum(quantity).cast("bigint").alias("units"), as_decimal(F.sum(quantity * F.col("price"))).alias("revenue"))
+    named = products.select("product_id", "product_name", "category_name")
+    return totals.join(named, "product_id", "left").select(
+        "sales_date", "channel", "product_id", "product_name", "category_name", "units", "revenue")
+
+
 _TRIPS = {"orders": "current_orders", "trips": "courier_trips"}
 
 runner_scorecard_at = on_tables(runner_scorecard, **_TRIPS)
@@ -129,3 +148,4 @@ trip_facts_at = on_tables(trip_facts, **_TRIPS)
 approx_monthly_active_customers_at = on_tables(approx_monthly_active_customers, orders="current_orders")
 approx_delivery_minutes_percentiles_at = on_tables(approx_delivery_minutes_percentiles, **_TRIPS)
 order_amount_reconciliation_at = on_tables(order_amount_reconciliation, orders="current_orders", lines="order_lines")
+daily_sales_at = on_tables(daily_sales, orders="current_orders", lines="order_lines", shop="shop_lines", products="product_master")

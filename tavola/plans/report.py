@@ -11,6 +11,7 @@ ANALYSES = {
     "restaurant_top_items_by_quantity": restaurant.top_items_by_quantity_at,
     "restaurant_top_items_by_revenue": restaurant.top_items_by_revenue_at,
     "restaurant_monthly_revenue": restaurant.monthly_revenue_at,
+    "restaurant_revenue_restatements": restaurant.revenue_restatements_at,
     "restaurant_repeat_customers": restaurant.repeat_customers_at,
     "restaurant_top_customers": restaurant.top_customers_at,
     "restaurant_item_gross_profit": restaurant.item_gross_profit_at,

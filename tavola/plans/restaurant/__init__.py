@@ -8,11 +8,12 @@ from zero only at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tavola.functions.columns import month_label, weekday_name, weekday_position, year_range
-from tavola.functions.exact import exact_mean, rounded
+from tavola.functions.columns import month_label, status_is, weekday_name, weekday_position, year_range
+from tavola.functions.exact import as_decimal, exact_mean, rounded
+from tavola.operators.latest import latest_per_key
 from tavola.operators.ranking import top_k
 from tavola.operators.shares import with_share
 from tavola.plans.binding import on_tables
@@ -142,6 +143,28 @@ def payment_mix(orders: DataFrame) -> DataFrame:
     return out.orderBy(F.col("orders_count").desc(), F.col("payment_type").asc_nulls_first())
 
 
+def revenue_restatements(feed: DataFrame) -> DataFrame:
+    """How each month's completed revenue changed from one closing month to the next.
+
+    ``feed`` holds every order version. At the end of a closing month only versions updated until
+    then are known, and the latest of an order counts. A version therefore adds its amount to its
+    own month and takes back what the order's version before it had added, in whichever
+    month that was. ``revenue`` is the running total of these changes.
+    """
+    amount = F.when(status_is("completed"), F.coalesce("total_amount", F.lit(0))).otherwise(0)
+    versions = latest_per_key(feed.select("order_id", "updated_at", month_label("updated_at").alias("closing_month"),
+                                          month_label("order_datetime").alias("year_month"), amount.alias("amount")),
+                              ["order_id", "closing_month"], "updated_at")
+    before = F.lag(F.struct("year_month", (-F.col("amount")).alias("amount"))).over(Window.partitionBy("order_id").orderBy("closing_month"))
+    parts = versions.withColumn("before", before).select(
+        "closing_month", F.explode(F.array(F.struct("year_month", "amount"), "before")).alias("part"))
+    changes = parts.where("part is not null").groupBy("part.year_month", "closing_month").agg(
+        as_decimal(F.sum("part.amount")).alias("revenue_change")).where("revenue_change <> 0")
+    revenue = F.sum("revenue_change").over(Window.partitionBy("year_month").orderBy("closing_month"))
+    return changes.select("year_month", "closing_month", as_decimal(revenue).alias("revenue"), "revenue_change").orderBy(
+        "year_month", "closing_month")
+
+
 _ORDERS = {"orders": "current_orders"}
 _ORDERS_LINES = {"orders": "current_orders", "lines": "order_lines"}
 _ORDERS_LINES_PRODUCTS = {"orders": "current_orders", "lines": "order_lines", "products": "product_master"}
@@ -160,3 +183,4 @@ weekday_orders_at = on_tables(weekday_orders, **_ORDERS)
 lost_customers_at = on_tables(lost_customers, **_ORDERS)
 avg_items_per_order_at = on_tables(avg_items_per_order, **_ORDERS_LINES)
 payment_mix_at = on_tables(payment_mix, **_ORDERS)
+revenue_restatements_at = on_tables(revenue_restatements, feed="food_orders")

@@ -14,8 +14,9 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from tavola.models import basket_rules, change_points, ingredient_demand, recommendations
+from tavola.models import basket_rules, change_points, customer_revenue, ingredient_demand, recommendations
 from tavola.sources.tables import Snapshot, current_orders
 from tests.conftest import data_dir, frame
 
@@ -177,3 +178,26 @@ def test_change_points_of_segments(spark):
     metrics = frame(spark, "segment_metrics", [{"segment_id": s, "month_year": m, "interest_score": Decimal(x)} for s, m, x in reversed(rows)])
     assert [tuple(row) for row in change_points.change_points(metrics).collect()] == [(1, dt.date(2020, 7, 1), 10.0, 20.0)]
     assert change_points.change_points_at(spark, data_dir("odd")).columns == ["segment_id", "month_start", "level_before", "level_after"]
+
+
+def test_customers_are_expected_to_spend_what_they_do(spark):
+    start, orders = "2021-10-01", Snapshot(spark, data_dir("sf0.1"))["current_orders"]
+    forecast = {r.customer_id: r.expected_revenue for r in customer_revenue.customer_revenue_forecast(orders, start).collect()}
+    done = orders.where("order_status = 'completed' and customer_id is not null")
+    between = lambda first, end: collections.Counter({r.customer_id: float(r.spent or 0) for r in done.where(
+        f"order_datetime >= date '{first}' and order_datetime < date '{end}'").groupBy("customer_id").agg(F.sum("total_amount").alias("spent")).collect()})
+    actual, repeated = between(start, "2021-12-30"), between("2021-07-03", start)
+    assert forecast.keys() == between("1900-01-01", start).keys()
+    assert sum(forecast.values()) == pytest.approx(sum(actual[customer] for customer in forecast), rel=0.15)
+    error = lambda guess: sum(abs(guess[customer] - actual[customer]) for customer in forecast)
+    assert error(forecast) < 0.95 * error(repeated)
+    again = customer_revenue.customer_revenue_forecast(orders.where(f"order_datetime < date '{start}'"), start)
+    assert {r.customer_id: r.expected_revenue for r in again.collect()} == pytest.approx(forecast)
+
+
+def test_a_lone_customer_is_expected_to_repeat(spark):
+    orders = current_orders(frame(spark, "food_orders", [
+        {"order_id": k, "customer_id": customer, "channel": "dine_in", "order_datetime": dt.datetime(2021, month, 1), "order_status": status,
+         "total_amount": amount and Decimal(amount), "updated_at": dt.datetime(2021, 12, 31)}
+        for k, (customer, month, status, amount) in enumerate([(1, 12, "completed", 8), (1, 11, "completed", None), (2, 12, "pending", 9), (None, 12, "completed", 9)])]))
+    assert [tuple(r) for r in customer_revenue.customer_revenue_forecast(orders).collect()] == [(1, 8.0)]

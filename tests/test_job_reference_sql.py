@@ -18,6 +18,7 @@ JOBS = {
     "plan_periods": runs.plan_periods_at,
     "segment_metrics_monthly": runs.segment_metrics_monthly_at,
     "purchase_log_append": runs.purchase_log_append_at,
+    "sales_daily_table": runs.sales_daily_table_at,
     "courier_trip_facts": runs.courier_trip_facts_at,
     "stream_monthly_order_revenue": runs.stream_monthly_order_revenue_at,
     "stream_shop_hourly_revenue": runs.stream_shop_hourly_revenue_at,

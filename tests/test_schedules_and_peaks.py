@@ -7,9 +7,10 @@ from decimal import Decimal as D
 
 import pytest
 
-from tavola.plans import delivery, operations, subscription
+from tavola.jobs import tables
+from tavola.plans import delivery, operations, restaurant, subscription
 from tavola.sources.tables import current_orders, distinct_history
-from tests.conftest import frame
+from tests.conftest import frame, write_table
 
 PRICES = {0: "0.00", 1: "9.90", 2: "19.90", 3: "199.00", 4: None}
 
@@ -85,3 +86,31 @@ def test_orders_and_lines_that_disagree(spark):
     got = {tuple(r) for r in operations.order_amount_reconciliation(current_orders(orders), lines).collect()}
     assert got == {(2, True, D("9.00"), D("8.00"), D("1.00")), (3, True, D("4.00"), None, None), (4, True, None, D("1.00"), None),
                    (6, False, None, D("6.00"), None)}
+
+
+def test_late_versions_restate_a_month(spark):
+    version = lambda order, placed, updated, status, amount="20.00": {
+        "order_id": order, "channel": "dine_in", "order_datetime": dt.datetime.fromisoformat(placed), "order_status": status,
+        "total_amount": amount and D(amount), "updated_at": dt.datetime.fromisoformat(updated)}
+    feed = frame(spark, "food_orders", [
+        version(1, "2021-03-31", "2021-03-31", "pending"), version(1, "2021-03-31", "2021-04-02", " Completed"),
+        version(1, "2021-03-31", "2021-05-05", "cancelled"), version(2, "2021-06-30", "2021-06-30", "completed", "5.00"),
+        version(2, "2021-07-01", "2021-07-01", "completed", "5.00"), version(3, "2021-03-01", "2021-03-01", "completed", None)])
+    assert [tuple(row) for row in restaurant.revenue_restatements(feed).collect()] == [
+        ("2021-03", "2021-04", D("20.00"), D("20.00")), ("2021-03", "2021-05", D("0.00"), D("-20.00")),
+        ("2021-06", "2021-06", D("5.00"), D("5.00")), ("2021-06", "2021-07", D("0.00"), D("-5.00")), ("2021-07", "2021-07", D("5.00"), D("5.00"))]
+
+
+def test_a_rerun_replaces_the_sales_table(spark, scratch):
+    day = dt.datetime(2021, 1, 1)
+    order = {"order_id": 1, "channel": "takeaway", "order_datetime": day, "order_status": "completed", "updated_at": day}
+    write_table(spark, scratch, "food_orders", [order])
+    write_table(spark, scratch, "order_lines", [{"line_id": k, "order_id": 1, "menu_item_id": 7, "quantity": q, "item_price": D(2)} for k, q in enumerate([3, None])])
+    write_table(spark, scratch, "shop_lines", [{"txn_id": 1, "prod_id": 8, "qty": 2, "price": D("1.50"), "txn_date": day}] * 2)
+    write_table(spark, scratch, "product_master", [{"product_id": 7, "product_name": "soup", "category_name": "menu", "kind": "menu", "list_price": D(2)}])
+    shop = (day.date(), "shop", 8, None, None, 4, D("6.00"))
+    for _ in range(2):
+        got = {tuple(row) for row in tables.write_daily_sales(spark, scratch, f"{scratch}/sales").collect()}
+        assert got == {(day.date(), "takeaway", 7, "soup", "menu", 3, D("6.00")), shop}
+    write_table(spark, scratch, "food_orders", [order, order | {"order_status": "cancelled", "updated_at": day + dt.timedelta(days=9)}])
+    assert [tuple(row) for row in tables.write_daily_sales(spark, scratch, f"{scratch}/sales").collect()] == [shop]
