@@ -9,7 +9,7 @@ miner keeps a relation of occurrences, sorted by position, and lengthens phrases
   It is a bitmap of bounded size, so now and then an infrequent phrase stays. That
   costs a little work and changes no count.
 
-The relation is stored as rows that hold the sorted positions and phrases of about 2 MB of text.
+The relation is stored as rows that hold the sorted positions and phrases of about 512 KB of text.
 Pieces lie apart in the numbering of positions, so neighbours in it are neighbours in a piece.
 
 A phrase's score compares its count with what its parts would give by chance: for a cut into
@@ -44,7 +44,9 @@ MOST_BITS = 1 << 27
 # One document in so many is read first for how pairs are spelled.
 SPELLING_ONE_IN = 16
 # Phrases held at a time while a task counts them.
-HELD = 1 << 21
+HELD = 1 << 20
+# Rows that go to the JVM at a time.
+REPORTED = 1 << 16
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -123,17 +125,19 @@ def _pair_counts(documents: DataFrame, frequent: Callable[[np.ndarray], np.ndarr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
-        def told() -> pa.RecordBatch:
+        def told() -> Iterator[pa.RecordBatch]:
             keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             held.clear()
-            return pa.record_batch({"key": pa.array(keys.view(np.int64)), "count": pa.array(counts.astype(np.int64))})
+            for at in range(0, len(keys), REPORTED):
+                yield pa.record_batch({"key": pa.array(keys[at:at + REPORTED].view(np.int64)),
+                                       "count": pa.array(counts[at:at + REPORTED].astype(np.int64))})
 
         for batch in batches:
             for _, positions, words, *_ in _sequences(batch):
                 held.append(_pairs(words, positions, frequent)[1])
                 if sum(map(len, held)) >= HELD:
-                    yield told()
-        yield told()
+                    yield from told()
+        yield from told()
 
     return documents.mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
