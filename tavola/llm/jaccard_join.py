@@ -16,8 +16,8 @@ bound the distance between two documents. The join runs on regions that recur:
   the same way; what is left after ``LEVELS`` is compared pair by pair, except
   pairs that the links found so far connect already.
 
-Exact copies share one class from the start. Shingles that a bounded sample of documents
-shows to be frequent sort last, which keeps regions small; the order does not affect results.
+Exact copies share one class from the start. Shingles that recur in a fixed share of the distinct
+texts sort last, which keeps regions small; the order does not affect results.
 
 Defined results: null texts and texts without words have an empty set and link with nothing.
 Repeated rows are copies of each other. Other columns are ignored.
@@ -40,10 +40,12 @@ from tavola.llm.textbytes import mix, shingle_sets
 WORDS = 5
 PERCENT = 75
 LEVELS = 3
-# Documents looked at to find frequent shingles, and how often one must occur among them.
-ORDER_SAMPLE = 10_000
-FREQUENT_FROM = 8
-FREQUENT_AT_MOST = 50_000
+# One distinct text in this many is looked at to find frequent shingles, those that occur
+# FREQUENT_FROM times among them. The share is the same at every size, so regions don't grow with the data.
+ORDER_SHARE = 16
+FREQUENT_FROM = 2
+# Bounds what every executor receives (12 bytes each); the most frequent ones count.
+FREQUENT_AT_MOST = 1_000_000
 # Up to this many ids of documents to compare go to every executor, more are shuffled with the texts.
 BROADCAST_OWNERS = 500_000
 
@@ -83,20 +85,19 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def frequent_shingles(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of shingles often seen in ``ORDER_SAMPLE`` documents, ordered by hash."""
+    """Hashes and counts of shingles that recur in a fixed share of the distinct texts, ordered by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), words)])
             yield pa.record_batch({"shingle": pa.array(found.view(np.int64))})
 
-    share = min(1.0, ORDER_SAMPLE / max(1, documents.count()))
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = (sample.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
-              .where(F.col("count") >= FREQUENT_FROM).orderBy(F.desc("count"), "shingle").limit(FREQUENT_AT_MOST).toPandas())
-    hashes = counts["shingle"].to_numpy(np.int64).view(np.uint64)
+    sample = documents.where(F.pmod(F.xxhash64("text"), F.lit(ORDER_SHARE)) == 0).select("text").distinct()
+    counts = (sample.mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").cast("int").alias("count"))
+              .where(F.col("count") >= FREQUENT_FROM).orderBy(F.desc("count"), "shingle").limit(FREQUENT_AT_MOST).toArrow())
+    hashes = counts["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], counts["count"].to_numpy(np.int64)[order]
+    return hashes[order], counts["count"].to_numpy()[order]
 
 
 def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
