@@ -6,7 +6,9 @@ bound the distance between two documents. The join runs on regions that recur:
 
 * Documents without a common shingle lie at distance 1, where no pivot can tell them apart.
   The first regions therefore gather documents by their rarest shingles: as many of them as
-  guarantee that linked documents meet in at least one region.
+  guarantee that linked documents meet in at least one region. The place of a shingle in a
+  document's order bounds what it can share with others that meet it there first, and so the
+  size of a partner: members without a partner of fitting size leave the region.
 * In each region one document is the pivot and every other one is measured against it:
   first on parity signatures, which bound the similarity from above, then, where that
   bound allows a link, on whole sets. Those within the link distance are linked to it. They need no comparison with each other:
@@ -136,13 +138,27 @@ def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PE
         run, "doc_id long, n_shingles long, class long, signature array<long>, rare array<long>, common array<long>")
 
 
+def _placed(classes: DataFrame, keys: str, first: Column, percent: int) -> DataFrame:
+    """(key, class, size, most) of each region key; ``first`` is the place of the first one in its document's order.
+
+    ``most`` is the size of the largest document that can link when this is the first shingle
+    the two have in common: both then share nothing that sorts before it.
+    """
+    size = F.col("n_shingles")
+    left = f"(n_shingles - place) * {100 + percent} div {percent}"
+    return (classes.select(F.posexplode(keys).alias("place", "key"), "class", "n_shingles", first.alias("first"))
+            .withColumn("place", F.col("place") + F.col("first"))
+            .select("key", "class", size.cast("int").alias("size"), (F.expr(left) - size).cast("int").alias("most")))
+
+
 def _with_pivots(rows: DataFrame) -> DataFrame:
-    """(key, class, pivot) of every region with at least two classes; the pivot is the smallest.
+    """(key, class, size, most, pivot) of every region with at least two classes; the pivot is the smallest.
 
     Grouping combines rows before the shuffle, and joining back lets Spark split a hot key.
     """
-    pivots = rows.groupBy("key").agg(F.min("class").alias("pivot"), F.max("class").alias("last"))
-    return rows.join(pivots.where("pivot < last").drop("last"), "key")
+    fitting = rows.join(rows.groupBy("key").agg(F.min("size").alias("least")), "key").where("least <= most").drop("least")
+    pivots = fitting.groupBy("key").agg(F.min("class").alias("pivot"), F.max("class").alias("last"))
+    return fitting.join(pivots.where("pivot < last").drop("last"), "key")
 
 
 def _bounded(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
@@ -189,13 +205,12 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(a, b): links that connect every group of similar classes."""
-    rare = classes.select(F.explode("rare").alias("key"), "class")
-    common = classes.where(F.size("common") > 0).select(F.explode("common").alias("key"), "class").distinct()
-    first = F.expr("min(class) over (partition by key)")
-    last = F.expr("max(class) over (partition by key)")
-    regions = materialized(
-        rare.withColumn("pivot", first).withColumn("last", last).where("pivot < last").drop("last")
-        .union(_with_pivots(common)), "regions")
+    rare = _placed(classes, "rare", F.lit(0), percent)
+    common = _placed(classes.where(F.size("common") > 0), "common", F.size("rare"), percent).distinct()
+    together = "over (partition by key)"
+    met = (rare.withColumn("mixed", F.expr(f"min(class) {together} < max(class) {together}"))
+           .withColumn("least", F.expr(f"min(size) {together}")).where("mixed and least <= most"))
+    regions = materialized(_with_pivots(materialized(met.drop("mixed", "least").distinct().union(common), "keys")), "regions")
     owners = materialized(
         classes.join(regions.select("class").distinct(), "class", "left_semi")
         .select("class", "doc_id", F.struct(F.col("n_shingles").alias("size"), "signature").alias("own"))
@@ -225,18 +240,18 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
             (1 - F.col("shared") / F.col("total")).alias("distance")), ["class", "pivot"])
         nearest = placed.where("outside").groupBy("key").agg(F.min("distance").alias("nearest"))
         rest = (placed.join(nearest, "key").where(F.col("outside") | (F.col("distance") >= F.col("nearest") - reach))
-                .select("key", "class"))
-        regions = materialized(_with_pivots(rest), "regions")
+                .select("key", "class", "size", "most"))
+        regions = materialized(_with_pivots(materialized(rest, "keys")), "regions")
         if regions.isEmpty():
             return functools.reduce(DataFrame.union, found)
     connected = connected_components(functools.reduce(DataFrame.union, found)).withColumnRenamed("node", "class")
-    placed = (regions.select("key", "class").join(owners.select("class", "size"), "class").join(connected, "class", "left")
+    placed = (regions.drop("pivot").join(connected, "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
     placed = materialized(placed.join(mixed, "key", "left_semi"), "regions")
-    left, right = [placed.select("key", *[F.col(name).alias(f"{side}_{name}") for name in ("class", "size", "component")]) for side in "ab"]
-    alike = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    pairs = left.join(right, "key").where(F.expr("a_class < b_class and a_component <> b_component") & alike)
+    left, right = [placed.select("key", *[F.col(name).alias(f"{side}_{name}") for name in ("class", "size", "most", "component")]) for side in "ab"]
+    pairs = left.join(right, "key").where(
+        "a_class < b_class and a_component <> b_component and a_size <= b_most and b_size <= a_most")
     found.append(distances(pairs.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct())
                  .where(linked).select("a", "b"))
     return functools.reduce(DataFrame.union, found)
