@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product, with an adaptive dimension scan.
 
 Vectors are assigned to lists round centroids. A query visits its nearest lists. There the
-vectors lie rotated, in column blocks: after each block a test on the distance so far, scaled to
-all dimensions, abandons candidates that are unlikely to reach the best ones found. Those that
-remain are scored on the original vectors in double precision.
+vectors are rotated and compared in column blocks: after each block a test on the distance so far,
+scaled to all dimensions, abandons candidates that are unlikely to reach the best ones found. Those
+that remain are scored on the original vectors in double precision.
 
-Lists are stored as blocks of bounded size, and blocks of queries meet blocks of vectors in a
-join on the list, so a list that holds a third of all vectors is many rows. Centroids come from
-a sample of ``TRAINING_VECTORS``; every vector is indexed.
+Vectors are dealt by hash into shares of bounded size, each with a part of every list, so a list that
+holds a third of all vectors is spread like any other. Groups of queries meet each share once, and
+only a query's best candidates leave it. Centroids come from a sample of ``TRAINING_VECTORS``; every
+vector is indexed.
 
 Defined results: vectors that are null, zero, of another length than most, or hold null or
 non-finite components take no part; repeated ids are searched like any others, without the
@@ -37,6 +38,16 @@ BLOCK_ROWS = 2048
 COLUMN_BLOCK = 16
 # Larger values abandon fewer candidates that belong to the result.
 CAUTION = 2.1
+# Pairs are followed one by one once at most this share of them is left.
+FEW = 1 / 16
+# Allowance for 32-bit arithmetic, relative to squared lengths.
+ROUNDING = 1e-5
+# Pairs of a query and a vector compared at a time, times their components.
+VALUES_HELD = 1 << 22
+# Vectors are dealt into at least so many shares, and shares of at most about this size.
+LEAST_SHARES = 16
+SHARE_BYTES = 1 << 24
+QUERY_BYTES = 1 << 22
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -86,51 +97,76 @@ def _nearest_lists(values: np.ndarray, centres: np.ndarray, count: int) -> np.nd
         np.arange(len(centres)), (len(values), 1))
 
 
-def _list_blocks(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """(list, ids, vectors): the vectors of each list in blocks of at most ``BLOCK_ROWS``."""
+def _in_lists(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(list, vec_id, vector): every vector with the list of its nearest centre."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                lists = _nearest_lists(_rows(batch.column("vector")), centres, probes)
-                rows = pa.array(np.repeat(np.arange(batch.num_rows), lists.shape[1]))
-                yield pa.record_batch({"list": pa.array(lists.ravel().astype(np.int32)), "vec_id": batch.column("vec_id").take(rows),
-                                       "vector": batch.column("vector").take(rows)})
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("list").to_numpy()
-            for number in np.unique(lists):
-                rows = np.flatnonzero(lists == number)
-                for at in range(0, len(rows), BLOCK_ROWS):
-                    part = pa.array(rows[at:at + BLOCK_ROWS])
-                    yield pa.record_batch({"list": pa.array([number], pa.int32()),
-                                           "ids": pa.array([batch.column("vec_id").take(part).to_numpy().tobytes()], pa.binary()),
-                                           "vectors": pa.array([b"".join(batch.column("vector").take(part).to_pylist())], pa.binary())})
-
-    assigned = vectors.mapInArrow(assign, "list int, vec_id long, vector binary")
-    spread = F.pmod(F.xxhash64("vec_id"), F.lit(8))
-    return (assigned.repartition("list", spread).sortWithinPartitions("list")
-            .mapInArrow(gather, "list int, ids binary, vectors binary"))
-
-
-def _scan(query: np.ndarray, turned: np.ndarray, own_id: int, ids: np.ndarray, values: np.ndarray, columns: list[np.ndarray],
-          norms: np.ndarray, count: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best candidates of one block for one query; ``floor`` is a score to reach."""
-    size = len(query)
-    alive = np.flatnonzero(ids != own_id)
-    limit = (query @ query) + norms - 2 * floor  # the squared distance at which the score is ``floor``
-    partial, seen = np.zeros(len(alive), np.float32), 0
-    for block in columns:
-        width = block.shape[1]
-        partial = partial + ((block[alive] - turned[seen:seen + width]) ** 2).sum(axis=1)
-        seen += width
-        allowed = limit[alive] * (seen / size) * (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < size else limit[alive] * 1.0001 + 1e-5
-        stays = partial <= allowed
-        alive, partial = alive[stays], partial[stays]
-    scores = (values[alive].astype(np.float64) * query.astype(np.float64)).sum(axis=1)
-    best = np.lexsort((ids[alive], -scores))[:count]
-    return ids[alive][best], scores[best]
+                lists = _nearest_lists(_rows(batch.column("vector")), centres, 1)[:, 0]
+                yield pa.record_batch({"list": pa.array(lists.astype(np.int32)), "vec_id": batch.column("vec_id"), "vector": batch.column("vector")})
+
+    return vectors.mapInArrow(assign, "list int, vec_id long, vector binary")
+
+
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``count`` best (row, id, score) of each row, best first."""
+    order = np.lexsort((ids, -scores, rows))
+    rows = rows[order]
+    stays = np.append(np.ones(min(count, len(rows)), bool), rows[count:] != rows[:-count])
+    return rows[stays], ids[order][stays], scores[order][stays]
+
+
+def _promising(queries: np.ndarray, values: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rotated queries and vectors whose score may reach the query's floor.
+
+    Columns are added block by block. Once the test on the distance so far leaves few pairs, only those go on.
+    """
+    size = queries.shape[1]
+    query_norms, norms = (queries**2).sum(axis=1), (values**2).sum(axis=1)
+    products = np.zeros((len(queries), len(values)), np.float32)
+    for at in range(0, size, COLUMN_BLOCK):
+        seen = min(size, at + COLUMN_BLOCK)
+        products += queries[:, at:seen] @ values[:, at:seen].T
+        # Distances so far may be this share of the squared distance at which the score is the floor.
+        share = (seen / size) * (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < size else 1
+        of_query = (queries[:, :seen]**2).sum(axis=1) - share * (query_norms - 2 * floors) - ROUNDING * query_norms
+        of_vector = (values[:, :seen]**2).sum(axis=1) - (share + ROUNDING) * norms
+        stays = ~(products < (of_query[:, None] + of_vector) / 2)
+        if np.count_nonzero(stays) < FEW * stays.size:
+            break
+    return np.nonzero(stays)
+
+
+def best_in_share(query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray, ids: np.ndarray, values: np.ndarray, centres: np.ndarray,
+            rotation: np.ndarray, probes: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of the query, id, score) of the best candidates for each query in the lists it visits."""
+    visited = np.zeros((len(centres), len(queries)), bool)
+    visited[_nearest_lists(queries, centres, probes), np.arange(len(queries))[:, None]] = True
+    turned_queries, turned = queries @ rotation, values @ rotation
+    floors = np.full(len(queries), -np.inf, np.float32)
+    found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    order = np.argsort(lists, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(lists[order])) + 1):
+        asking = np.flatnonzero(visited[lists[own[0]]])
+        for first in range(0, len(own), BLOCK_ROWS):
+            block = own[first:first + BLOCK_ROWS]
+            step = max(1, VALUES_HELD // (len(block) * queries.shape[1]))
+            for at in range(0, len(asking), step):
+                part = asking[at:at + step]
+                rows, places = _promising(turned_queries[part], turned[block], floors[part])
+                rows, places = part[rows], block[places]
+                other = ids[places] != query_ids[rows]
+                rows, places = rows[other], places[other]
+                scores = np.einsum("ij,ij->i", queries[rows].astype(np.float64), values[places].astype(np.float64))
+                found.append((rows, ids[places], scores))
+                held += len(rows)
+                if held >= len(queries) * count:
+                    found, held = [_best(*map(np.concatenate, zip(*found)), count)], 0
+                    ends = np.cumsum(np.bincount(found[0][0], minlength=len(queries)))
+                    full = np.diff(ends, prepend=0) == count
+                    floors[full] = found[0][2][ends[full] - 1]
+    return _best(*map(np.concatenate, zip(*found)), count)
 
 
 def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, probed_share: float = PROBED_SHARE) -> DataFrame:
@@ -143,27 +179,28 @@ def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, probed_share:
     size = centres.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0].astype(np.float32)
     probes = max(1, int(np.ceil(probed_share * len(centres))))
-    stored = _list_blocks(vectors, centres, 1)
-    asked = _list_blocks(vectors.where(is_query), centres, probes).select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                values = np.frombuffer(row["vectors"], np.float32).reshape(len(ids), -1)
-                queries = np.frombuffer(row["queries"], np.float32).reshape(len(query_ids), -1)
-                turned = values @ rotation
-                columns = [np.ascontiguousarray(turned[:, at:at + COLUMN_BLOCK]) for at in range(0, size, COLUMN_BLOCK)]
-                norms = (values**2).sum(axis=1)
-                first = queries @ values[:4 * count + 1].T  # scores to beat from the first candidates
-                floors = np.partition(first, -count - 1, axis=1)[:, -count - 1] if first.shape[1] > count else np.full(len(queries), -np.inf)
-                found = [_scan(query, query @ rotation, own, ids, values, columns, norms, count, floor)
-                         for query, own, floor in zip(queries, query_ids, floors)]
-                yield pa.record_batch({"query_id": pa.array(np.repeat(query_ids, [len(f[0]) for f in found])),
-                                       "vec_id": pa.array(np.concatenate([f[0] for f in found])),
-                                       "score": pa.array(np.concatenate([f[1] for f in found]))})
-
-    hits = asked.join(stored, "list").mapInArrow(search, "query_id long, vec_id long, score double")
+    asked = vectors.where(is_query)
+    shares = max(LEAST_SHARES, -(-total * size * 4 // SHARE_BYTES))
+    groups = max(1, -(-asked.count() * size * 4 // QUERY_BYTES))
+
+    def search(key: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
+        rows, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        query_ids = asked["vec_id"].to_numpy()
+        if len(asked) and len(stored):
+            rows, ids, scores = best_in_share(query_ids, _rows(asked["vector"]), stored["list"].to_numpy(), stored["vec_id"].to_numpy(),
+                                              _rows(stored["vector"]), centres, rotation, probes, count)
+        return pa.table({"query_id": query_ids[rows], "vec_id": ids, "score": scores})
+
+    def numbers(many: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(many - 1)))
+
+    def part(many: int):
+        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(many)).cast("int")
+
+    stored = _in_lists(vectors, centres).withColumn("share", part(shares)).withColumn("group", numbers(groups))
+    asked = asked.withColumn("group", part(groups)).withColumn("share", numbers(shares))
+    hits = (asked.groupBy("share", "group").cogroup(stored.groupBy("share", "group"))
+            .applyInArrow(search, "query_id long, vec_id long, score double"))
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
     return hits.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

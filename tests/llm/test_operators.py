@@ -266,6 +266,26 @@ def test_nearest_vectors_find_nearly_all(spark):
     assert hits >= 0.9 * 75 * 20
 
 
+def test_only_the_best_candidates_of_each_query_leave_a_share():
+    draw = np.random.default_rng(8)
+    values = draw.normal(size=(3000, 24)).astype(np.float32)
+    values[100:160] = values[100]
+    ids, centres = draw.permutation(3000), values[:12]
+    asked = np.arange(0, 3000, 50)
+    rotation = np.linalg.qr(draw.normal(size=(24, 24)))[0].astype(np.float32)
+    lists = (values @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+    rows, found, scores = nearest_vectors.best_in_share(ids[asked], values[asked], lists, ids, values, centres, rotation, len(centres), 20)
+    assert len(rows) == len(asked) * 20
+    products = values[asked].astype(float) @ values.astype(float).T
+    products[np.arange(len(asked)), asked] = -np.inf
+    for k, own in enumerate(asked):
+        best = np.sort(products[k])[::-1][:20]
+        assert np.isin(scores[rows == k].round(9), best.round(9)).mean() >= 0.9
+        assert ids[own] not in found[rows == k]
+    tied = np.sort(np.delete(ids[100:160], 0))[:20]
+    assert found[rows == 2].tolist() == tied.tolist()
+
+
 def test_language_of_a_text_is_its_own(spark):
     known = {"en": "the cat sat on the mat and looked at them", "fr": "le chat est assis sur le tapis où il était né"}
     known = {lang: " ".join([text] * 500) for lang, text in known.items()}
