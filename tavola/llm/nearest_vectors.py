@@ -117,25 +117,34 @@ def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) ->
     return rows[stays], ids[order][stays], scores[order][stays]
 
 
-def _promising(queries: np.ndarray, values: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rotated queries and vectors whose score may reach the query's floor.
+def _lengths(turned: np.ndarray) -> np.ndarray:
+    """Squared lengths of rotated vectors up to the end of each column block, one row a block."""
+    return np.cumsum(np.add.reduceat(turned**2, np.arange(0, turned.shape[1], COLUMN_BLOCK), axis=1), axis=1).T.copy()
 
-    Columns are added block by block. Once the test on the distance so far leaves few pairs, only those go on.
+
+def _promising(queries: np.ndarray, query_lengths: np.ndarray, values: np.ndarray, lengths: np.ndarray, floors: np.ndarray,
+               stops: list[int]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Pairs (place of the vector, place of the query) whose score may reach the query's floor, and the stops that paid.
+
+    Columns are added up to each of ``stops``, the ends of column blocks. Once the test on the distance so far
+    leaves few pairs, only those go on. A stop pays if its test abandons most pairs; the last one always stays.
     """
-    size = queries.shape[1]
-    query_norms, norms = (queries**2).sum(axis=1), (values**2).sum(axis=1)
-    products = np.zeros((len(queries), len(values)), np.float32)
-    for at in range(0, size, COLUMN_BLOCK):
-        seen = min(size, at + COLUMN_BLOCK)
-        products += queries[:, at:seen] @ values[:, at:seen].T
+    size, at, paid, products = queries.shape[1], 0, [], None
+    for seen in stops:
+        added = values[:, at:seen] @ queries[:, at:seen].T
+        products = added if products is None else products + added
+        at, block = seen, (seen - 1) // COLUMN_BLOCK
         # Distances so far may be this share of the squared distance at which the score is the floor.
-        share = (seen / size) * (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < size else 1
-        of_query = (queries[:, :seen]**2).sum(axis=1) - share * (query_norms - 2 * floors) - ROUNDING * query_norms
-        of_vector = (values[:, :seen]**2).sum(axis=1) - (share + ROUNDING) * norms
-        stays = ~(products < (of_query[:, None] + of_vector) / 2)
-        if np.count_nonzero(stays) < FEW * stays.size:
+        share = seen / size * (1 + CAUTION / seen**0.5) ** 2 if seen < size else 1.0
+        of_query = (query_lengths[block] - (share + ROUNDING) * query_lengths[-1]) / 2 + share * floors
+        of_vector = (lengths[block] - (share + ROUNDING) * lengths[-1]) / 2
+        abandoned = products < of_query + of_vector[:, None]
+        gone = np.count_nonzero(abandoned) / abandoned.size
+        if gone > 0.5 and seen < size:
+            paid.append(seen)
+        if gone > 1 - FEW:
             break
-    return np.nonzero(stays)
+    return *np.divmod(np.flatnonzero(~abandoned), len(queries)), [*paid, size]
 
 
 def best_in_share(query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray, ids: np.ndarray, values: np.ndarray, centres: np.ndarray,
@@ -144,6 +153,9 @@ def best_in_share(query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray,
     visited = np.zeros((len(centres), len(queries)), bool)
     visited[_nearest_lists(queries, centres, probes), np.arange(len(queries))[:, None]] = True
     turned_queries, turned = queries @ rotation, values @ rotation
+    query_lengths, lengths = _lengths(turned_queries), _lengths(turned)
+    every_stop = [*range(COLUMN_BLOCK, values.shape[1], COLUMN_BLOCK), values.shape[1]]
+    stops = every_stop
     floors = np.full(len(queries), -np.inf, np.float32)
     found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
     order = np.argsort(lists, kind="stable")
@@ -154,7 +166,8 @@ def best_in_share(query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray,
             step = max(1, VALUES_HELD // (len(block) * queries.shape[1]))
             for at in range(0, len(asking), step):
                 part = asking[at:at + step]
-                rows, places = _promising(turned_queries[part], turned[block], floors[part])
+                places, rows, stops = _promising(turned_queries[part], query_lengths[:, part], turned[block], lengths[:, block],
+                                                 floors[part], stops)
                 rows, places = part[rows], block[places]
                 other = ids[places] != query_ids[rows]
                 rows, places = rows[other], places[other]
@@ -166,6 +179,7 @@ def best_in_share(query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray,
                     ends = np.cumsum(np.bincount(found[0][0], minlength=len(queries)))
                     full = np.diff(ends, prepend=0) == count
                     floors[full] = found[0][2][ends[full] - 1]
+                    stops = every_stop  # higher floors may make more of them pay
     return _best(*map(np.concatenate, zip(*found)), count)
 
 
