@@ -43,7 +43,7 @@ BITS_PER_GROUP = 32
 MOST_BITS = 1 << 27
 # One document in so many is read first for how pairs are spelled.
 SPELLING_ONE_IN = 16
-# Phrases held at a time while a task counts them.
+# Words or phrases held at a time while a task counts them.
 HELD = 1 << 20
 # Rows that go to the JVM at a time.
 REPORTED = 1 << 16
@@ -53,6 +53,8 @@ _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _ENDS.copy()
 _BETWEEN[[0x20, 0x09]] = True
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
+# Keys that agree in all but so many bits are added up together: 4096 ranges.
+_RANGE = np.uint64(52)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -102,11 +104,23 @@ def _word_counts(documents: DataFrame) -> DataFrame:
     """(lang, key, count) of every word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {}
+
+        def told() -> Iterator[pa.RecordBatch]:
+            for language, words in held.items():
+                keys, counts = np.unique(np.concatenate(words), return_counts=True)
+                for at in range(0, len(keys), REPORTED):
+                    own = keys[at:at + REPORTED].view(np.int64)
+                    yield pa.record_batch({"lang": pa.array([language] * len(own), pa.string()), "key": pa.array(own),
+                                           "count": pa.array(counts[at:at + REPORTED].astype(np.int64))})
+            held.clear()
+
         for batch in batches:
             for language, _, words, *_ in _sequences(batch):
-                keys, counts = np.unique(words, return_counts=True)
-                yield pa.record_batch({"lang": pa.array([language] * len(keys), pa.string()), "key": pa.array(keys.view(np.int64)),
-                                       "count": pa.array(counts.astype(np.int64))})
+                held.setdefault(language, []).append(words)
+                if sum(len(part) for parts in held.values() for part in parts) >= HELD:
+                    yield from told()
+        yield from told()
 
     return documents.mapInArrow(run, "lang string, key long, count long").groupBy("lang", "key").agg(F.sum("count").alias("count"))
 
@@ -119,27 +133,57 @@ def _pairs(words: np.ndarray, positions: np.ndarray, frequent: Callable[[np.ndar
     return at, _joined(words[at], words[at + 1])
 
 
-def _pair_counts(documents: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(key, count) of every two neighbouring frequent words."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _pair_counts(documents: DataFrame, frequent: Callable[[np.ndarray], np.ndarray], min_count: int) -> DataFrame:
+    """(key, count) of every two neighbouring frequent words that occur at least ``min_count`` times.
+
+    Most pairs are rare, so they are shuffled and added up in blocks, one for each range of keys.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
-        def told() -> Iterator[pa.RecordBatch]:
+        def told() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             held.clear()
-            for at in range(0, len(keys), REPORTED):
-                yield pa.record_batch({"key": pa.array(keys[at:at + REPORTED].view(np.int64)),
-                                       "count": pa.array(counts[at:at + REPORTED].astype(np.int64))})
+            ranges, first = np.unique(keys >> _RANGE, return_index=True)
+            slices = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)]))
+            return pa.record_batch({"range": pa.array(ranges.astype(np.int32)),
+                                    "keys": pa.array([keys[at:end].tobytes() for at, end in slices], pa.binary()),
+                                    "counts": pa.array([counts[at:end].astype(np.uint32).tobytes() for at, end in slices], pa.binary())})
 
         for batch in batches:
             for _, positions, words, *_ in _sequences(batch):
                 held.append(_pairs(words, positions, frequent)[1])
                 if sum(map(len, held)) >= HELD:
-                    yield from told()
-        yield from told()
+                    yield told()
+        yield told()
+
+    def often(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        keys, counts = _summed(keys, counts)
+        stays = counts >= min_count
+        return pa.record_batch({"key": pa.array(keys[stays].view(np.int64)), "count": pa.array(counts[stays])})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                keys = np.concatenate([keys, np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.uint64)])
+                counts = np.concatenate([counts, np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint32)])
+                whole = keys >> _RANGE != keys[-1] >> _RANGE  # the last range may go on in the next batch
+                yield often(keys[whole], counts[whole])
+                keys, counts = _summed(keys[~whole], counts[~whole])
+        yield often(keys, counts)
 
-    return documents.mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    return (documents.mapInArrow(count, "range int, keys binary, counts binary").repartition("range").sortWithinPartitions("range")
+            .mapInArrow(add, "key long, count long"))
 
 
 def _pair_relation(documents: DataFrame, frequent_words: Callable[[np.ndarray], np.ndarray],
@@ -227,7 +271,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
     often = F.col("count") >= min_count
     words = materialized(_word_counts(documents), "words")
     frequent_words = _frequent_filter(words.where(often))
-    pairs = materialized(_pair_counts(documents, frequent_words).where(often), "pairs")
+    pairs = materialized(_pair_counts(documents, frequent_words, min_count), "pairs")
     relation = materialized(_pair_relation(documents, frequent_words, _frequent_filter(pairs)), "occurrences")
     level = materialized(pairs.join(_spelled(documents, frequent_words, pairs), "key").select(
         "lang", "key", "left", "right", "words", "count"), "phrases")

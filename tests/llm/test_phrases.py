@@ -6,6 +6,8 @@ import collections
 import random
 import re
 
+import numpy as np
+
 from tavola.llm import phrases
 
 SCHEMA = "doc_id long, text string, lang string, words int, count long, key string"
@@ -47,3 +49,10 @@ def test_collocations_equal_a_plain_count(spark):
 
 def test_no_documents_have_no_collocations(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_rare_pairs_are_added_up_but_not_handed_on(spark):
+    texts = [f"often seen word{k} word{k + 1}" for k in range(400)]
+    documents = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").repartition(4)
+    pairs = phrases._pair_counts(documents, lambda keys: np.ones(len(keys), bool), 100)
+    assert [row["count"] for row in pairs.collect()] == [400]
