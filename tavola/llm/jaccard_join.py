@@ -9,14 +9,15 @@ bound the distance between two documents. The join runs on regions that recur:
   guarantee that linked documents meet in at least one region. The place of a shingle in a
   document's order bounds what it can share with others that meet it there first, and so the
   size of a partner: members without a partner of fitting size leave the region.
-* In each region one document is the pivot and every other one is measured against it:
-  first on parity signatures, which bound the similarity from above, then, where that
+* In each region the most typical document is the pivot, the one with the smallest share of
+  shingles that hardly recur. Copies that were each edited elsewhere resemble it more than each
+  other, so it links most of them at once. Every other document is measured against it: first on parity signatures, which bound the similarity from above, then, where that
   bound allows a link, on whole sets. Those within the link distance are linked to it. They need no comparison with each other:
   the links to the pivot already connect them.
 * Documents outside form the next region, together with the linked ones whose distance to the
   pivot lies within the triangle-inequality window of an outside one. That region is joined
-  the same way; what is left after ``LEVELS`` is compared pair by pair, except
-  pairs that the links found so far connect already.
+  the same way. What is left after ``LEVELS`` is compared by signatures in blocks of each region,
+  except members that the links found so far connect already; only pairs that can link become rows.
 
 Exact copies share one class from the start. Shingles that recur in a fixed share of the distinct
 texts sort last, which keeps regions small; the order does not affect results.
@@ -48,21 +49,26 @@ ORDER_SHARE = 16
 FREQUENT_FROM = 2
 # Bounds what every executor receives (12 bytes each); the most frequent ones count.
 FREQUENT_AT_MOST = 1_000_000
+# Members of a region are compared in blocks of about this many.
+BLOCK = 500
+# A class number holds a hash of so many bits; the bits above tell how untypical the set is.
+HASH_BITS = 58
+UNTYPICAL = 31
 # Up to this many ids of documents to compare go to every executor, more are shuffled with the texts.
 BROADCAST_OWNERS = 500_000
 
 
 def _binary_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(class, shingles): the sorted hashes, of which the upper six bytes are kept."""
+    """(hash, shingles): the hash in the class number and the sorted hashes, of which the upper six bytes are kept."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column("text"), words))
-            yield pa.record_batch({"class": pa.array([_class_of(s) for s in found], pa.int64()),
+            yield pa.record_batch({"hash": pa.array([_hash_of(s) for s in found], pa.int64()),
                                    "shingles": pa.array([s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in found],
                                                         pa.binary())})
 
-    return documents.select("text").mapInArrow(run, "class long, shingles binary").where("class is not null")
+    return documents.select("text").mapInArrow(run, "hash long, shingles binary").where("hash is not null")
 
 
 def _from_binary(shingles: pa.BinaryScalar) -> np.ndarray:
@@ -70,10 +76,16 @@ def _from_binary(shingles: pa.BinaryScalar) -> np.ndarray:
     return np.pad(stored, ((0, 0), (0, 2))).view(np.uint64).ravel()
 
 
-def _class_of(shingles: np.ndarray) -> int | None:
+def _hash_of(shingles: np.ndarray) -> int | None:
     """A hash of the whole set, null for an empty one."""
     size = len(shingles)
-    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(size)).view(np.int64)[0]) if size else None
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(size))[0]) >> (64 - HASH_BITS) if size else None
+
+
+def _class_of(shingles: np.ndarray, unusual: int) -> int | None:
+    """The number of the set's class, null for an empty one; the fewer of its shingles are ``unusual``, the smaller."""
+    size = len(shingles)
+    return min(UNTYPICAL, 2 * (UNTYPICAL + 1) * unusual // size) << HASH_BITS | _hash_of(shingles) if size else None
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -117,11 +129,11 @@ def document_classes(documents: DataFrame, words: int = WORDS, percent: int = PE
             for found in shingle_sets(batch.column("text"), words):
                 size = len(found)
                 sizes.append(size)
-                classes.append(_class_of(found))
                 signatures.append(_signature(found))
                 keys = size + (-size * percent // 100) + 1 if size else 0
                 at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1) if len(hashes) else None
                 often = hashes[at] == found if len(hashes) else np.zeros(size, bool)
+                classes.append(_class_of(found, size - int(often.sum())))
                 first = found[~often][:keys]
                 rare.append(first.view(np.int64))
                 if often.any() and len(first) < keys:
@@ -152,7 +164,7 @@ def _placed(classes: DataFrame, keys: str, first: Column, percent: int) -> DataF
 
 
 def _with_pivots(rows: DataFrame) -> DataFrame:
-    """(key, class, size, most, pivot) of every region with at least two classes; the pivot is the smallest.
+    """(key, class, size, most, pivot) of every region with at least two classes; the pivot is the smallest, so the most typical.
 
     Grouping combines rows before the shuffle, and joining back lets Spark split a hot key.
     """
@@ -198,11 +210,58 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "shared": pa.array(shared, pa.int64()),
                                    "total": pa.array(total, pa.int64())})
 
-    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b")
+    hashes = [F.col(side).bitwiseAND(F.lit((1 << HASH_BITS) - 1)).alias(f"{side}_hash") for side in "ab"]
+    return (pairs.select("a", "b", *hashes)
+            .join(sets.select(F.col("hash").alias("a_hash"), F.col("shingles").alias("left")), "a_hash")
+            .join(sets.select(F.col("hash").alias("b_hash"), F.col("shingles").alias("right")), "b_hash")
             .select("a", "b", "left", "right").mapInArrow(run, "a long, b long, shared long, total long"))
 
 
+def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs of classes within a region, not connected yet, whose signatures allow a link.
+
+    ``members`` holds key, class, size, most, component and signature. Tasks get two blocks of a region at a time.
+    """
+
+    def fitting(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        classes, sizes, most, components, blocks = [table.column(name).to_numpy() for name in ("class", "size", "most", "component", "block")]
+        across = table.column("left")[0] != table.column("right")[0]
+        signatures = table.column("signature").combine_chunks()
+        lengths, bits = signatures.value_lengths().to_numpy(), signatures.flatten().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        for length in np.unique(lengths):
+            own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+            halves = bits[starts[longer][:, None] + np.arange(2 * length)]
+            rows = np.concatenate([own, longer])
+            held = np.concatenate([bits[starts[own][:, None] + np.arange(length)], halves[:, :length] ^ halves[:, length:]])
+            found, times = np.unique(components[rows], return_counts=True)
+            apart = np.flatnonzero(components[rows] != found[times.argmax()])
+            step = max(1, 1_000_000 // held.size)
+            for at in range(0, len(apart), step):
+                some = apart[at:at + step]
+                one, other = rows[some][:, None], rows[None, :]
+                flipped = np.bitwise_count(held[some][:, None] ^ held[None]).sum(axis=2, dtype=np.int64)
+                both = sizes[one].astype(np.int64) + sizes[other]
+                shared = np.minimum((both - flipped) // 2, np.minimum(sizes[one], sizes[other]))
+                near = ((shared * 100 >= (both - shared) * percent) & (components[one] != components[other])
+                        & (sizes[one] <= most[other]) & (sizes[other] <= most[one])
+                        & ((some[:, None] < len(own)) | (np.arange(len(rows)) < len(own))))
+                if across:
+                    near &= blocks[one] != blocks[other]
+                first, second = np.nonzero(near)
+                yield classes[rows[some[first]]], classes[rows[second]]
+
+    def run(table: pa.Table) -> pa.Table:
+        one, other = [np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*fitting(table))] or [np.zeros(0, np.int64)] * 2
+        return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = (members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")).drop("other", "blocks"))
+    return placed.groupBy("key", "left", "right").applyInArrow(run, "a long, b long").distinct()
+
+
 def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(a, b): links that connect every group of similar classes."""
     rare = _placed(classes, "rare", F.lit(0), percent)
@@ -220,16 +279,20 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
     linked = F.col("shared") * 100 >= F.col("total") * percent
     reach = 1 - percent / 100 + 1e-9
 
-    def distances(pairs: DataFrame) -> DataFrame:
-        """(a, b, shared, total) of each pair; for those that can't link, the most they can share."""
-        bounded = materialized(_bounded(pairs, owners, percent), "bounded")
-        near = bounded.where("possible").select("a", "b")
+    def on_whole_sets(near: DataFrame) -> DataFrame:
+        """(a, b, shared, total) of each pair."""
         needed = owners.join(near.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
         needed = needed.select("doc_id").distinct()
         few = needed.count() <= BROADCAST_OWNERS
         texts = documents.join(F.broadcast(needed) if few else needed, "doc_id", "left_semi")
         sets = materialized(_binary_sets(texts, words), "shingle_sets")
-        return materialized(_measured(near, sets).union(bounded.where("not possible").drop("possible")), "distances")
+        return _measured(near, sets)
+
+    def distances(pairs: DataFrame) -> DataFrame:
+        """(a, b, shared, total) of each pair; for those that can't link, the most they can share."""
+        bounded = materialized(_bounded(pairs, owners, percent), "bounded")
+        measured = on_whole_sets(bounded.where("possible").select("a", "b"))
+        return materialized(measured.union(bounded.where("not possible").drop("possible")), "distances")
 
     found = []
     for _ in range(LEVELS):
@@ -248,12 +311,9 @@ def class_links(documents: DataFrame, classes: DataFrame, words: int = WORDS, pe
     placed = (regions.drop("pivot").join(connected, "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    placed = materialized(placed.join(mixed, "key", "left_semi"), "regions")
-    left, right = [placed.select("key", *[F.col(name).alias(f"{side}_{name}") for name in ("class", "size", "most", "component")]) for side in "ab"]
-    pairs = left.join(right, "key").where(
-        "a_class < b_class and a_component <> b_component and a_size <= b_most and b_size <= a_most")
-    found.append(distances(pairs.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct())
-                 .where(linked).select("a", "b"))
+    placed = placed.join(mixed, "key", "left_semi").join(owners.select("class", "signature"), "class")
+    near = materialized(_possible_pairs(placed, percent), "possible_pairs")
+    found.append(materialized(on_whole_sets(near).where(linked).select("a", "b"), "links"))
     return functools.reduce(DataFrame.union, found)
 
 
