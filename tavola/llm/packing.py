@@ -26,6 +26,8 @@ from tavola.llm.tables import materialized, table
 
 CAPACITY = 4096
 END_ID = 1
+# Ids of so many documents are held at a time.
+ENCODED_TOGETHER = 500
 # Pieces of one length are ranked in groups of about this many.
 RANKED_TOGETHER = 200_000
 
@@ -36,7 +38,7 @@ def document_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPAC
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        for batch in batches:
+        for batch in (whole.slice(at, ENCODED_TOGETHER) for whole in batches for at in range(0, whole.num_rows, ENCODED_TOGETHER)):
             owners, pieces, starts, lengths, sums, parts = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 ids = encode(text.as_py()) + end
@@ -143,9 +145,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
                      with_ids: bool = False) -> DataFrame:
-    """Where each piece of each document goes; ``with_ids`` adds its little-endian 32-bit ids."""
+    """Where each piece of each document goes; ``with_ids`` adds its little-endian 32-bit ids.
+
+    Places are found without the ids, which join them at the end, so they pass through no further Python process.
+    """
     pieces = document_pieces(documents, vocabulary_path(tokenizer_dir), capacity, with_ids)
-    return pack(materialized(pieces, "pieces"), capacity)
+    if not with_ids:
+        return pack(materialized(pieces, "pieces"), capacity)
+    numbered = materialized(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack(numbered.drop("ids"), capacity)
+    return places.join(numbered.select("row", "ids"), "row").select(*pieces.columns, "sequence_id", "offset")
 
 
 def packed_documents_at(spark: SparkSession, data_dir: str) -> DataFrame:
