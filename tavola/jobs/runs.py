@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,14 @@ from tavola.plans import delivery
 from tavola.plans.report import ANALYSES
 from tavola.session import work_path
 from tavola.sources.schemas import SCHEMAS
-from tavola.sources.tables import Snapshot, table_path
+from tavola.sources.tables import Snapshot, current_orders, table_path
 from tavola.streaming.revenue import LateDeliveryAlertStream, MonthlyOrderRevenueStream, ShopHourlyRevenueStream
 
 
+# Lines of orders in each bucket of the tables that a report run shares.
+LINES_PER_BUCKET = 250_000
+
+
 def _folder(spark: SparkSession, job: str) -> str:
     return work_path(spark, job)
 
@@ -118,21 +123,35 @@ def churn_propensity_at(spark: SparkSession, data_dir: str, as_of: dt.date | str
     return churn_propensity(Snapshot(spark, data_dir).get("plan_history_distinct"), as_of)
 
 
+def share_by_order(snapshot: Snapshot, folder: str) -> list[str]:
+    """Write current orders, lines and trips once in equal buckets of order_id; return the tables' names.
+
+    Analyses of ``snapshot`` then join them bucket by bucket, without a shuffle. The files stay under ``folder``.
+    """
+    buckets = 1 + snapshot["order_lines"].count() // LINES_PER_BUCKET
+    dealt = {name: snapshot[name].repartition(buckets, "order_id") for name in ("food_orders", "order_lines", "courier_trips")}
+    dealt["current_orders"] = current_orders(dealt.pop("food_orders"))
+    run, names = uuid.uuid4().hex, []
+    for name, rows in dealt.items():
+        names.append(f"shared_{name}_{run}")
+        rows.write.mode("overwrite").bucketBy(buckets, "order_id").option("path", f"{folder}/{name}").saveAsTable(names[-1])
+        snapshot.put(name, snapshot.spark.table(names[-1]))
+    return names
+
+
 def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | None = None,
                             concurrency: int = 4, as_of: dt.date | str | None = None) -> DataFrame:
     """Run every domain analysis on one snapshot and write each result set under ``output``.
 
-    The current-orders view, shared by most analyses, is written once first and read back
-    (which also cuts its lineage), so the order feed is merged a single time per run.
+    Current orders, lines and trips, shared by most analyses, are written once first and read
+    back, so a run merges the order feed and deals rows out by order a single time.
     Analyses are independent Spark jobs; ``concurrency`` of them are submitted at a time
     so small jobs overlap on the cluster. The ingredient-cost ranking covers the month of
     ``as_of`` (today by default). Returns one row per analysis: name, rows written and the path.
     """
     output = output or _folder(spark, "report")
     snapshot = Snapshot(spark, data_dir)
-    current = f"{output}/_shared/current_orders"
-    snapshot.get("current_orders").write.mode("overwrite").parquet(current)
-    snapshot.put("current_orders", spark.read.parquet(current))
+    shared = share_by_order(snapshot, f"{output}/_shared")
     snapshot.put("delivery_orders", snapshot.get("current_orders").where(F.col("channel") == "delivery"))
     for name in [*SCHEMAS, "plan_history_distinct"]:
         snapshot.get(name)
@@ -148,6 +167,8 @@ def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | No
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         written = list(pool.map(write, analyses.items()))
+    for name in shared:
+        spark.sql(f"DROP TABLE {name}")
     manifest = spark.createDataFrame(written, "analysis string, path string")
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("analysis"), "rows") for name, path in written]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tavola.jobs import runs
 from tavola.jobs import tables as jobs
+from tavola.sources.tables import Snapshot
 from tests.conftest import data_dir, write_table
 
 T0 = dt.datetime(2021, 3, 1, 12, 0)
@@ -158,3 +159,15 @@ def test_plan_periods_end_at_next_start(spark, scratch):
 def test_report_ranks_ingredient_costs_for_the_given_month(spark):
     report = runs.analytics_report_run_at(spark, data_dir("sf0.001"), as_of="2021-06-15")
     assert report.where("analysis = 'delivery_top_ingredient_costs'").first()["rows"] == 5
+
+
+def test_report_tables_join_by_order_without_a_shuffle(spark, scratch):
+    snapshot = Snapshot(spark, data_dir("sf0.001"))
+    before = snapshot["order_lines"].join(snapshot["current_orders"], "order_id").count()
+    names = runs.share_by_order(snapshot, f"{scratch}/shared")
+    for table in ("order_lines", "courier_trips"):
+        joined = snapshot[table].join(snapshot["current_orders"].hint("merge"), "order_id")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert snapshot["order_lines"].join(snapshot["current_orders"], "order_id").count() == before
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
