@@ -165,10 +165,12 @@ def analytics_report_run_at(spark: SparkSession, data_dir: str, output: str | No
         run(spark, data_dir, snapshot=snapshot).write.mode("overwrite").parquet(path)
         return name, path
 
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        written = list(pool.map(write, analyses.items()))
-    for name in shared:
-        spark.sql(f"DROP TABLE {name}")
+    try:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            written = list(pool.map(write, analyses.items()))
+    finally:
+        for name in shared:
+            spark.sql(f"DROP TABLE {name}")
     manifest = spark.createDataFrame(written, "analysis string, path string")
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("analysis"), "rows") for name, path in written]
