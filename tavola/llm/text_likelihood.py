@@ -23,21 +23,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm import language_model as lm
-from tavola.llm.subwords import encoder, vocabulary_path
+from tavola.llm.subwords import SubwordEncoder, encoder, vocabulary_path
 from tavola.llm.tables import id_fold, materialized, table
-from tavola.llm.textbytes import text_blocks, word_hashes
+from tavola.llm.textbytes import SPACE, located_words, text_blocks
 
 STARTING_WINDOWS = 12_000
+# Windows per row between the steps, and at most per count of neighbours.
+TOGETHER, COUNTED = 16, 20_000
 LOOKED_UP = 100_000
 END_WORD = 1
 _WORDS_HELD = 1_000_000
 _WORD, _SUBWORD, _SAMPLE = 0, 1, 2
 
 
-def _document_words(texts: pa.Array) -> Iterator[np.ndarray]:
+def _read(texts: pa.Array, encode: SubwordEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text the hashes of its words and its subword ids with the end id; a word is encoded once per block of texts."""
+    row = 0
     for _, _, data, offsets in text_blocks(texts):
-        words, bounds = word_hashes(data, offsets)
-        yield from np.split(words.view(np.int64), bounds[1:-1])
+        words, starts, ends = located_words(data, offsets, SPACE)
+        words, bounds = words.view(np.int64), np.searchsorted(starts, offsets)
+        coded = pa.array(words).dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
+        at = np.empty(distinct, np.int64)
+        at[codes] = np.arange(len(codes))
+        lower = data.tobytes().lower()
+        pieces = [encode[lower[start:end]] for start, end in zip(starts[at].tolist(), ends[at].tolist())]
+        pieces.append(np.array([lm.END_ID], "<u2").tobytes())
+        sizes = np.array([len(piece) // 2 for piece in pieces])
+        codes = np.insert(codes, bounds[1:], distinct)
+        lengths, stops = sizes[codes], np.cumsum(sizes[codes])
+        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - stops + lengths, lengths)
+        places += np.arange(len(places))
+        ids = np.frombuffer(b"".join(pieces), "<u2")[places]
+        special = b"<|" in lower
+        stops = [0, *stops[bounds[1:] + np.arange(len(bounds) - 1)].tolist()]
+        for k, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+            own = ids[stops[k]:stops[k + 1]]
+            if special and "<|" in (text := texts[row].as_py() or ""):
+                own = np.append(np.frombuffer(encode.encode(text), "<u2"), np.uint16(lm.END_ID))
+            yield words[start:end], own
+            row += 1
 
 
 def _windows(ids: np.ndarray) -> np.ndarray:
@@ -49,7 +74,7 @@ def _windows(ids: np.ndarray) -> np.ndarray:
 
 
 def gather(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """(kind, key, n, ids): word counts by hash, subword counts by id, and training windows."""
+    """(kind, key, n, ids): word counts by hash, subword counts by id, and up to TOGETHER of n training windows a row."""
 
     def counted(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"kind": pa.array(np.full(len(keys), kind, np.int8)), "key": pa.array(keys.astype(np.int64)),
@@ -60,17 +85,19 @@ def gather(documents: DataFrame, vocabulary: str) -> DataFrame:
         return keys, np.bincount(place, np.concatenate([n for _, n in held]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary, "<u2").encode
+        encode = encoder(vocabulary, "<u2")
         subwords, held = np.zeros(lm.IDS, np.int64), []
         for batch in batches:
-            windows = []
-            for text in batch.column("text"):
-                ids = np.append(np.frombuffer(encode(text.as_py()), "<u2"), lm.END_ID)
-                np.add.at(subwords, ids, 1)
-                windows += [row.tobytes() for row in _windows(ids)]
-            yield pa.record_batch({"kind": pa.array(np.full(len(windows), _SAMPLE, np.int8)), "key": pa.nulls(len(windows), pa.int64()),
-                                   "n": pa.nulls(len(windows), pa.int64()), "ids": pa.array(windows, pa.binary())})
-            words = np.concatenate([*_document_words(batch.column("text")), np.full(batch.num_rows, END_WORD, np.int64)])
+            if not batch.num_rows:
+                continue
+            found = list(_read(batch.column("text"), encode))
+            subwords += np.bincount(np.concatenate([ids for _, ids in found]), minlength=lm.IDS)
+            windows = np.concatenate([_windows(ids) for _, ids in found])
+            windows = windows[np.random.default_rng(len(windows)).permutation(len(windows))]
+            rows = [windows[at:at + TOGETHER] for at in range(0, len(windows), TOGETHER)]
+            yield pa.record_batch({"kind": pa.array(np.full(len(rows), _SAMPLE, np.int8)), "key": pa.nulls(len(rows), pa.int64()),
+                                   "n": pa.array([len(row) for row in rows], pa.int64()), "ids": pa.array([row.tobytes() for row in rows], pa.binary())})
+            words = np.concatenate([*(words for words, _ in found), np.full(batch.num_rows, END_WORD, np.int64)])
             held.append(np.unique(words, return_counts=True))
             if sum(len(k) for k, _ in held) > _WORDS_HELD:
                 held = [merged(held)]
@@ -90,13 +117,13 @@ def train(gathered: DataFrame) -> tuple[dict[str, np.ndarray], lm.Vocabulary]:
     for row in gathered.where(F.col("kind") == _SUBWORD).groupBy("key").agg(F.sum("n").alias("n")).collect():
         counts[row["key"]] = row["n"]
     vocabulary = lm.Vocabulary(counts)
-    windows = gathered.where(F.col("kind") == _SAMPLE).select("ids")
-    total = windows.count()
+    samples = gathered.where(F.col("kind") == _SAMPLE)
+    windows, total = samples.select("ids"), samples.agg(F.sum("n")).first()[0]
     if not total:
         return lm.random_weights(), vocabulary
     vocabulary.follow(_neighbours(windows, vocabulary))
     share = min(1.0, STARTING_WINDOWS / total)
-    start = windows.where(F.pmod(F.xxhash64("ids"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(2 * STARTING_WINDOWS)
+    start = windows.where(F.pmod(F.xxhash64("ids"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(2 * STARTING_WINDOWS // TOGETHER)
     start = _stacked(start.toPandas()["ids"])
     start = np.tile(start, (min(8, -(-STARTING_WINDOWS // len(start))), 1))
     weights = lm.fit(lm.random_weights(), vocabulary, start)
@@ -106,10 +133,11 @@ def train(gathered: DataFrame) -> tuple[dict[str, np.ndarray], lm.Vocabulary]:
         own, seen = shared.value[0], 0
         for batch in batches:
             if batch.num_rows:
-                own = lm.fit(own, shared.value[1], _stacked(batch.column("ids").to_pylist()), rate=0.002)
-                seen += batch.num_rows
+                held = _stacked(batch.column("ids").to_pylist())
+                own = lm.fit(own, shared.value[1], held, batch=min(512, max(64, len(held) // 300)))
+                seen += len(held)
         if seen:
-            yield pa.record_batch({"seen": pa.array([seen], pa.int64()), "weights": pa.array([_packed(own, seen)], pa.binary())})
+            yield pa.record_batch({"seen": pa.array([seen], pa.int64()), "weights": pa.array([(lm.as_vector(own).astype(np.float64) * seen).tobytes()], pa.binary())})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, sums = 0, None
@@ -125,11 +153,7 @@ def train(gathered: DataFrame) -> tuple[dict[str, np.ndarray], lm.Vocabulary]:
     if results.empty:
         return weights, vocabulary
     mean = sum(np.frombuffer(value, np.float64) for value in results["weights"]) / results["seen"].sum()
-    refined, at = {}, 0
-    for name, value in weights.items():
-        refined[name] = mean[at:at + value.size].reshape(value.shape).astype(np.float32)
-        at += value.size
-    return refined, vocabulary
+    return lm.from_vector(mean.astype(np.float32), weights), vocabulary
 
 
 def _neighbours(windows: DataFrame, vocabulary: lm.Vocabulary) -> np.ndarray:
@@ -139,8 +163,9 @@ def _neighbours(windows: DataFrame, vocabulary: lm.Vocabulary) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                counts += np.bincount(vocabulary.pairs(_stacked(batch.column("ids").to_pylist())), minlength=size)
+            held = _stacked(batch.column("ids").to_pylist())
+            for at in range(0, len(held), COUNTED):
+                counts += np.bincount(vocabulary.pairs(held[at:at + COUNTED]), minlength=size)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"place": pa.array(used.astype(np.int32)), "n": pa.array(counts[used])})
 
@@ -151,11 +176,7 @@ def _neighbours(windows: DataFrame, vocabulary: lm.Vocabulary) -> np.ndarray:
 
 
 def _stacked(windows) -> np.ndarray:
-    return np.frombuffer(b"".join(windows), "<u2").reshape(len(windows), -1).astype(np.int64)
-
-
-def _packed(weights: dict[str, np.ndarray], times: int) -> bytes:
-    return (np.concatenate([value.ravel() for value in weights.values()]).astype(np.float64) * times).tobytes()
+    return np.frombuffer(b"".join(windows), "<u2").reshape(-1, lm.WINDOW + 1)
 
 
 def text_likelihood(documents: DataFrame, training: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -171,10 +192,14 @@ def text_likelihood(documents: DataFrame, training: DataFrame, tokenizer_dir: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, vocabulary, keys, logs = model.value
-        encode = encoder(path, "<u2").encode
+        encode = encoder(path, "<u2")
         for batch in batches:
-            n_tokens, n_known, base, others, often = [], [], [], [], []
-            for words in _document_words(batch.column("text")):
+            n_tokens, n_known, base, others, often, texts, scores = [], [], [], [], [], [], []
+            for words, ids in _read(batch.column("text"), encode):
+                texts.append(ids)
+                if len(texts) == 200:
+                    scores.append(lm.score_texts(weights, vocabulary, texts))
+                    texts = []
                 distinct, times = np.unique(np.append(words, END_WORD), return_counts=True)
                 at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
                 found = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
@@ -183,14 +208,11 @@ def text_likelihood(documents: DataFrame, training: DataFrame, tokenizer_dir: st
                 base.append(float((times[found] * logs[at[found]]).sum()) if len(keys) else 0.0)
                 others.append(distinct[~found])
                 often.append(times[~found].astype(np.int32))
-            scores = []
-            for at in range(0, batch.num_rows, 200):
-                texts = [np.append(np.frombuffer(encode(text.as_py()), "<u2"), lm.END_ID) for text in batch.column("text")[at:at + 200]]
-                scores.append(lm.score_texts(weights, vocabulary, texts))
+            scores.append(lm.score_texts(weights, vocabulary, texts))
             yield pa.record_batch({
                 "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": pa.array(n_tokens, pa.int64()),
                 "n_known": pa.array(n_known, pa.int64()), "base": pa.array(base, pa.float64()),
-                "score": pa.array(np.concatenate([np.zeros(0), *scores]) / math.log(10)),
+                "score": pa.array(np.concatenate(scores) / math.log(10)),
                 "others": pa.array(others, pa.list_(pa.int64())), "often": pa.array(often, pa.list_(pa.int32()))})
 
     scored = materialized(

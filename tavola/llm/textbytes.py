@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 _BLOCK = 1 << 19
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_VALUE = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _RADIX = 0x9E3779B97F4A7C15
@@ -48,7 +48,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each row where its words begin (one more at the end)."""
-    hashes, starts, _ = located_words(data, offsets, _SPACE)
+    hashes, starts, _ = located_words(data, offsets, SPACE)
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +222,37 @@ def test_model_scores_each_id_once_and_its_gradients_are_right():
     assert together == pytest.approx(np.concatenate([language_model.score_texts(weights, vocabulary, [ids]) for ids in long]), rel=1e-5)
 
 
+def test_words_are_encoded_once_and_ids_equal_whole_texts(texts):
+    own = subwords.encoder(subwords.vocabulary_path(), "<u2")
+    asked = collections.Counter()
+
+    class Counting:
+        encode = staticmethod(own.encode)
+
+        def __getitem__(self, word):
+            asked[word] += 1
+            return own[word]
+
+    odd = [*texts, "a <|endoftext|> b", None, "a A\na"]
+    found = list(text_likelihood._read(pa.array(odd), Counting()))
+    assert [ids.tolist() for _, ids in found] == [[*np.frombuffer(own.encode(text), "<u2").tolist(), language_model.END_ID] for text in odd]
+    assert [len(words) for words, _ in found] == [len((text or "").encode().split()) for text in odd]
+    assert set(asked.values()) == {1}
+
+
+def test_gradients_of_biases_keys_positions_and_groups_are_right():
+    draw = np.random.default_rng(4)
+    vocabulary = language_model.Vocabulary(draw.integers(0, 50, language_model.IDS).astype(float))
+    weights = {name: value.astype(np.float64) for name, value in language_model.random_weights().items()}
+    windows = draw.integers(0, language_model.IDS, (3, language_model.WINDOW + 1))
+    loss, slopes = language_model.gradients(weights, vocabulary, windows)
+    for name in ("key", "position", "group", "group_bias", "hidden_bias", "output_bias"):
+        place = np.unravel_index(np.abs(slopes[name]).argmax(), slopes[name].shape)
+        moved = {**weights, name: weights[name].copy()}
+        moved[name][place] += 1e-4
+        assert (language_model.gradients(moved, vocabulary, windows)[0] - loss) / 1e-4 == pytest.approx(slopes[name][place], rel=0.02)
+
+
 def test_personal_data_rules_and_additions(spark):
     sample = ["Call +1 (443) 555-5793 now", "x 4556737586899855 y", "at 10.2.3.4 or 300.1.1.1", "a.b@mail.example.com, c@d", None, "", "id 12 and 2021-06-15"]
     found = rows(personal_data.personal_data(frame(spark, sample)))
